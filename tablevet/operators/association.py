@@ -80,29 +80,42 @@ def spearman_correlation(df: DataFrame, columns: Sequence[str], pairs=None) -> D
 def correlation_ratio(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """(categorical, numeric, value): η = sqrt(between-group SS / total SS) per pair.
 
-    Rows where both values are present and the number is finite.  Group means and
-    variances come from one grouping; the total is their exact decomposition.
+    Rows where both values are present and the number is finite.  The table is stacked
+    once per categorical column (not per pair); one grouping gives count, mean and
+    variance of every numeric column per level, and the total is their exact
+    decomposition.
     """
     spark = df.sparkSession
     pairs = list(pairs)
     if not pairs:
         return spark.createDataFrame([], "categorical string, numeric string, value double")
-    structs = []
-    for k, (c, x) in enumerate(pairs):
+    cats = list(dict.fromkeys(c for c, _ in pairs))
+    nums = list(dict.fromkeys(x for _, x in pairs))
+
+    def fin(x):
         v = col(x).cast("double")
-        fin = F.when(~F.isnan(v) & ~v.isin(INF, -INF), v)
-        structs.append(F.struct(F.lit(k).alias("pair"), col(c).cast("string").alias("g"), fin.alias("x")))
-    long = df.select(F.inline(F.array(*structs))).where(F.col("g").isNotNull() & F.col("x").isNotNull())
-    groups = long.groupBy("pair", "g").agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("m"),
-                                           F.var_pop("x").alias("v"))
-    tot = groups.groupBy("pair").agg((F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("mu"))
-    ss = groups.join(tot, "pair").groupBy("pair").agg(
+        return F.when(~F.isnan(v) & ~v.isin(INF, -INF), v)
+
+    base = df.select(*[col(c).cast("string").alias(f"c{i}") for i, c in enumerate(cats)],
+                     *[fin(x).alias(f"x{j}") for j, x in enumerate(nums)])
+    structs = [F.struct(F.lit(i).alias("ci"), F.col(f"c{i}").alias("g")) for i in range(len(cats))]
+    long = base.select(*[f"x{j}" for j in range(len(nums))], F.inline(F.array(*structs))) \
+        .where(F.col("g").isNotNull())
+    aggs = []
+    for j in range(len(nums)):
+        aggs += [F.count(f"x{j}").alias(f"n{j}"), F.avg(f"x{j}").alias(f"m{j}"), F.var_pop(f"x{j}").alias(f"v{j}")]
+    groups = long.groupBy("ci", "g").agg(*aggs)
+    stacked = groups.select("ci", F.inline(F.array(*[
+        F.struct(F.lit(j).alias("xi"), F.col(f"n{j}").alias("n"), F.col(f"m{j}").alias("m"), F.col(f"v{j}").alias("v"))
+        for j in range(len(nums))]))).where(F.col("n") > 0)
+    tot = stacked.groupBy("ci", "xi").agg((F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("mu"))
+    ss = stacked.join(tot, ["ci", "xi"]).groupBy("ci", "xi").agg(
         F.sum(F.col("n") * (F.col("m") - F.col("mu")) ** 2).alias("ssb"),
         F.sum(F.col("n") * F.col("v")).alias("ssw"))
     value = F.when(F.col("ssb") + F.col("ssw") > 0,
                    F.least(F.sqrt(F.col("ssb") / (F.col("ssb") + F.col("ssw"))), F.lit(1.0)))
-    got = {r["pair"]: r["value"] for r in ss.select("pair", value.alias("value")).collect()}
-    rows = [(c, x, got.get(k)) for k, (c, x) in enumerate(pairs)]
+    got = {(cats[r["ci"]], nums[r["xi"]]): r["value"] for r in ss.select("ci", "xi", value.alias("value")).collect()}
+    rows = [(c, x, got.get((c, x))) for c, x in pairs]
     return spark.createDataFrame(rows, "categorical string, numeric string, value double")
 
 

@@ -71,17 +71,36 @@ def _gower(x, c, cm, rx, rc, rcm, inv_range):
     """Gower distance block: mean over features present in both rows; 1 if none shared."""
     total = np.zeros((x.shape[0], rx.shape[0]))
     count = np.zeros((x.shape[0], rx.shape[0]))
+    full = 0
     for f in range(x.shape[1]):
-        a = x[:, f][:, None]
-        b = rx[:, f][None, :]
-        present = ~(np.isnan(a) | np.isnan(b))
-        d = np.abs(a - b) * inv_range[f]
-        total += np.where(present, d, 0.0)
-        count += present
+        xa, xb = x[:, f], rx[:, f]
+        gaps = np.isnan(xa).any() or np.isnan(xb).any()
+        if inv_range[f] == 0:
+            # Zero or infinite range: the feature still counts, contributing 0.
+            if gaps:
+                count += ~(np.isnan(xa)[:, None] | np.isnan(xb)[None, :])
+            else:
+                full += 1
+            continue
+        d = np.abs(xa[:, None] - xb[None, :])
+        d *= inv_range[f]
+        if gaps:
+            present = ~(np.isnan(xa)[:, None] | np.isnan(xb)[None, :])
+            total += np.where(present, d, 0.0)
+            count += present
+        else:
+            total += d
+            full += 1
     for f in range(c.shape[1]):
-        present = cm[:, f][:, None] & rcm[:, f][None, :]
-        total += present & (c[:, f][:, None] != rc[:, f][None, :])
-        count += present
+        ca, cb = c[:, f], rc[:, f]
+        if cm[:, f].all() and rcm[:, f].all():
+            total += ca[:, None] != cb[None, :]
+            full += 1
+        else:
+            present = cm[:, f][:, None] & rcm[:, f][None, :]
+            total += present & (ca[:, None] != cb[None, :])
+            count += present
+    count += full
     with np.errstate(invalid="ignore", divide="ignore"):
         return np.where(count > 0, total / np.maximum(count, 1), 1.0)
 
@@ -160,6 +179,10 @@ def outlier_scores(df: DataFrame, id_col: str, numeric: Sequence[str], categoric
                             else 0.0 for i in range(len(numeric))])
         else:
             inv = np.zeros(0)
+        # Spread the rows over enough tasks for the distance work (input files may be a
+        # single row group).
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / 20_000))
+        enc = enc.repartition(tasks).persist()
         ref_src = enc
         if anchors is not None and n_rows > anchors:
             ref_src = (enc.withColumn("_h", seeded_hash(F.col("_id"), seed))

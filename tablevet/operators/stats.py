@@ -84,15 +84,29 @@ def distinct_counts_frame(df: DataFrame, columns: Sequence[str] | None = None) -
             .select("column", "col_pos", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")))
 
 
+# Largest group of distinct values ranked with one window task; bigger groups are cut
+# into range buckets first.
+WINDOW_GROUP_LIMIT = 2_000_000
+
+
 def cumulative_counts(vc: DataFrame, groups: Sequence[str], value: str, count: str,
-                      buckets: int = 64) -> DataFrame:
+                      buckets: int = 64, window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Add `below` (count of smaller values in the group) and `total` to a value-count table.
 
-    Exact, without a single-partition window: values are cut into range buckets from
-    approximate quantiles of the distinct values, bucket totals give each bucket's offset,
-    and the running sum is taken only inside a bucket.
+    Exact.  Groups whose distinct values fit one task are ranked with a plain window;
+    larger groups are cut into range buckets from approximate quantiles of the distinct
+    values, bucket totals give each bucket's offset, and the running sum is taken only
+    inside a bucket, so no task holds more than a bucket.
     """
     groups = list(groups)
+    sizes = vc.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d"))
+    largest = sizes.agg(F.max("_d").alias("m")).collect()[0]["m"] or 0
+    if largest <= window_limit:
+        w_prev = (Window.partitionBy(*groups).orderBy(value)
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        w_all = Window.partitionBy(*groups)
+        return (vc.withColumn("below", F.coalesce(F.sum(count).over(w_prev), F.lit(0)).cast("bigint"))
+                  .withColumn("total", F.sum(count).over(w_all)))
     qs = [i / buckets for i in range(1, buckets)]
     v = F.col(value).cast("double")
     bounds = vc.groupBy(*groups).agg(F.percentile_approx(v, qs, 10000).alias("_bounds"))

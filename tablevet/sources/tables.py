@@ -29,13 +29,14 @@ def with_row_id(df: DataFrame, key: str | None = None, persist: bool = True) ->
     if key is not None:
         out = df.withColumn(ROW_ID, col(key).cast("bigint"))
         return out
-    files = sorted(df.inputFiles())
+    path_col = F.col("_metadata.file_path")
+    # The list of source files is bounded by the file count, not the row count.
+    files = sorted(r[0] for r in df.select(path_col).distinct().collect())
     if not files:
-        raise ValueError("with_row_id needs a file-backed table or a unique key column")
+        files = [""]
     # File rank in the high bits, row position in the file in the low 40 bits.
     file_rank = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))])
     spark = df.sparkSession
-    path_col = F.col("_metadata.file_path")
     numbered = df.select(
         *[col(c) for c in df.columns],
         (F.element_at(file_rank, path_col).cast("bigint") * F.lit(1 << 40)
