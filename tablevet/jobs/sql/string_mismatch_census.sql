@@ -20,5 +20,7 @@ SELECT 'survey_version' AS "column", "survey_version" AS value, count(*)::BIGINT
 UNION ALL
 SELECT 'income' AS "column", "income" AS value, count(*)::BIGINT AS n FROM census_records WHERE "income" IS NOT NULL GROUP BY 2
 ), b AS (SELECT *, lower(regexp_replace(value, '[^\p{L}\p{N}]', '', 'g')) AS base_form FROM v WHERE length(lower(regexp_replace(value, '[^\p{L}\p{N}]', '', 'g'))) > 0)
-SELECT "column", base_form, value, n, round_even((100 * n)::DECIMAL(38, 12) / (SELECT count(*) FROM census_records), 2)::DOUBLE AS pct FROM b
+SELECT "column", base_form, value, n, (10000 * n // nt + CASE WHEN 2 * (10000 * n % nt) > nt OR (2 * (10000 * n % nt) = nt AND (10000 * n // nt) % 2 = 1)
+        THEN 1 ELSE 0 END) / 100.0 AS pct
+FROM b, (SELECT count(*) AS nt FROM census_records)
 WHERE ("column", base_form) IN (SELECT "column", base_form FROM b GROUP BY 1, 2 HAVING count(*) > 1)

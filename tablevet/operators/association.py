@@ -245,6 +245,29 @@ def target_leakage(df: DataFrame, target: str, features: Sequence[str], threshol
     return spark.createDataFrame(rows, "column string, abs_corr double, is_leak boolean")
 
 
+def _power_score(m: list[list[int]]) -> float:
+    """max(0, (F1 − base) / (1 − base)) from a confusion matrix m[true][predicted];
+    class-weighted F1, base = max(majority-class F1, Σ p²), 3 places."""
+    k = len(m)
+    n = sum(sum(row) for row in m)
+    if n == 0:
+        return 0.0
+    support = [sum(m[j]) for j in range(k)]
+    npred = [sum(m[j][q] for j in range(k)) for q in range(k)]
+    wf1 = 0.0
+    for j in range(k):
+        tp = m[j][j]
+        prec = tp / npred[j] if npred[j] else 0.0
+        rec = tp / support[j] if support[j] else 0.0
+        wf1 += support[j] * (2 * prec * rec / (prec + rec) if prec + rec else 0.0)
+    f1 = wf1 / n
+    p_maj = max(support) / n
+    base = max(p_maj * 2 * p_maj / (1 + p_maj), sum((s / n) ** 2 for s in support))
+    if base >= 1:
+        return 0.0
+    return round(max(0.0, (f1 - base) / (1 - base)), 3)
+
+
 def predictive_power(df: DataFrame, target: str, categorical: Sequence[str], numeric: Sequence[str],
                      order_col: str | None = None, folds: int = 4, bins: int = 32, seed: int = 42) -> DataFrame:
     """(column, score): how well each feature alone predicts the class label, 0 to 1.
@@ -267,55 +290,77 @@ def predictive_power(df: DataFrame, target: str, categorical: Sequence[str], num
         for i, c in enumerate(numeric):
             edges[c] = sorted(set(row[f"_q{i}"] or []))
     key = col(order_col) if order_col else F.xxhash64(*[col(c) for c in df.columns])
+    num_feats = [c for c in feats if c in edges]
     base = df.where(col(target).isNotNull()).select(
-        *[col(c) for c in feats], col(target).cast("string").alias("_y"),
+        *[col(c) for c in feats if c not in edges],
+        *[F.coalesce(_present_double(c), F.lit(float("nan"))).alias(f"_x{i}") for i, c in enumerate(num_feats)],
+        col(target).cast("string").alias("_y"),
         F.pmod(seeded_hash(key, seed), F.lit(folds)).cast("int").alias("_fold"))
+    if num_feats:
+        # Quantile bins by binary search over the edges (Bucketizer, on the JVM);
+        # missing values fall into the extra NaN bucket and are dropped below.
+        from pyspark.ml.feature import Bucketizer
+        splits = [[float("-inf")] + [float(v) for v in edges[c]] + [float("inf")] for c in num_feats]
+        base = Bucketizer(splitsArray=splits, inputCols=[f"_x{i}" for i in range(len(num_feats))],
+                          outputCols=[f"_b{i}" for i in range(len(num_feats))], handleInvalid="keep").transform(base)
     structs = []
     for c in feats:
         if c in edges:
-            x = _present_double(c)
-            e = F.array(*[F.lit(float(v)) for v in edges[c]]) if edges[c] else F.array().cast("array<double>")
-            bucket = F.when(x.isNotNull(), F.size(F.filter(e, lambda t: t < x)).cast("string"))
+            i = num_feats.index(c)
+            bucket = F.when(~F.isnan(F.col(f"_x{i}")), F.col(f"_b{i}").cast("bigint"))
         else:
-            bucket = col(c).cast("string")
+            # Levels are grouped by a 64-bit hash of their text, so long free-text
+            # values are never shuffled as keys.
+            bucket = F.when(col(c).isNotNull(), F.xxhash64(col(c).cast("string")))
         structs.append(F.struct(F.lit(c).alias("column"), bucket.alias("bucket")))
     long = base.select("_y", "_fold", F.inline(F.array(*structs))).where(F.col("bucket").isNotNull())
-    cnt = long.groupBy("column", "bucket", "_fold", "_y").agg(F.count(F.lit(1)).alias("n")).persist()
+    # Class labels: bounded by the class count, which is checked.
+    labels = sorted(r["_y"] for r in base.select("_y").distinct().limit(MAX_CODED_CLASSES + 1).collect())
+    if len(labels) > MAX_CODED_CLASSES:
+        raise ValueError("too many classes for predictive power")
+    K = len(labels)
+    # One grouping: per (feature, bucket) the label counts of every fold.
+    aggs = [F.count_if((F.col("_fold") == f) & (F.col("_y") == F.lit(lab))).alias(f"c{f}_{j}")
+            for f in range(folds) for j, lab in enumerate(labels)]
+    cells = long.groupBy("column", "bucket").agg(*aggs).persist()
     try:
-        fold_ids = F.array(*[F.lit(i) for i in range(folds)])
-        all_folds = cnt.groupBy("column", "bucket", "_y").agg(F.sum("n").alias("t"))
-        grid = all_folds.select("*", F.explode(fold_ids).alias("_fold"))
-        train = (grid.join(cnt.withColumnRenamed("n", "own"), ["column", "bucket", "_fold", "_y"], "left")
-                     .withColumn("tn", F.col("t") - F.coalesce("own", F.lit(0))))
-        w = Window.partitionBy("column", "bucket", "_fold").orderBy(F.desc("tn"), F.asc("_y"))
-        bucket_pred = (train.where(F.col("tn") > 0).withColumn("_rk", F.row_number().over(w))
-                            .where(F.col("_rk") == 1).select("column", "bucket", "_fold", F.col("_y").alias("pred")))
-        overall = train.groupBy("column", "_fold", "_y").agg(F.sum("tn").alias("tn"))
-        w2 = Window.partitionBy("column", "_fold").orderBy(F.desc("tn"), F.asc("_y"))
-        fallback = (overall.where(F.col("tn") > 0).withColumn("_rk", F.row_number().over(w2))
-                           .where(F.col("_rk") == 1).select("column", "_fold", F.col("_y").alias("fallback")))
-        scored = (cnt.join(bucket_pred, ["column", "bucket", "_fold"], "left")
-                     .join(fallback, ["column", "_fold"], "left")
-                     .withColumn("pred", F.coalesce("pred", "fallback")))
-        conf = scored.groupBy("column", "_y", "pred").agg(F.sum("n").alias("n"))
-        support = conf.groupBy("column", "_y").agg(F.sum("n").alias("support"))
-        predicted = conf.groupBy("column", F.col("pred").alias("_y")).agg(F.sum("n").alias("npred"))
-        tp = conf.where(F.col("_y") == F.col("pred")).select("column", "_y", F.col("n").alias("tp"))
-        per_class = (support.join(predicted, ["column", "_y"], "left").join(tp, ["column", "_y"], "left")
-                            .fillna(0, ["npred", "tp"]))
-        prec = F.when(F.col("npred") > 0, F.col("tp") / F.col("npred")).otherwise(0.0)
-        rec = F.col("tp") / F.col("support")
-        f1 = F.when(prec + rec > 0, 2 * prec * rec / (prec + rec)).otherwise(0.0)
-        per_class = per_class.withColumn("f1", f1)
-        tot = per_class.groupBy("column").agg(
-            F.sum("support").alias("N"), F.sum(F.col("support") * F.col("f1")).alias("wf1"),
-            F.max("support").alias("maxs"), F.sum(F.col("support") * F.col("support")).alias("ss"))
-        p_maj = F.col("maxs") / F.col("N")
-        f1w = F.col("wf1") / F.col("N")
-        base_score = F.greatest(p_maj * 2 * p_maj / (1 + p_maj), F.col("ss") / (F.col("N") * F.col("N")))
-        score = F.when(base_score < 1, F.greatest(F.lit(0.0), (f1w - base_score) / (1 - base_score))).otherwise(0.0)
-        got = {r["column"]: r["score"] for r in tot.select("column", F.round(score, 3).alias("score")).collect()}
+        def total(j):
+            return sum((F.col(f"c{f}_{j}") for f in range(folds)), F.lit(0))
+
+        def train(f, j):
+            return total(j) - F.col(f"c{f}_{j}")
+
+        # Fallback per (feature, fold): the majority label of all training rows.
+        fb_aggs = [F.sum(train(f, j)).alias(f"t{f}_{j}") for f in range(folds) for j in range(K)]
+        fb_row = {r["column"]: r for r in cells.groupBy("column").agg(*fb_aggs).collect()}
+        fallback = {}
+        for c, r in fb_row.items():
+            for f in range(folds):
+                counts = [r[f"t{f}_{j}"] for j in range(K)]
+                fallback[(c, f)] = max(range(K), key=lambda j: (counts[j], -j)) if sum(counts) > 0 else 0
+        fb_map = F.create_map(*[x for (c, f), j in fallback.items() for x in (F.lit(f"{c}|{f}"), F.lit(j))])
+
+        def predicted(f):
+            # argmax of training counts, ties to the smaller label; unseen bucket → fallback.
+            best = F.lit(0)
+            best_n = train(f, 0)
+            for j in range(1, K):
+                better = train(f, j) > best_n
+                best = F.when(better, F.lit(j)).otherwise(best)
+                best_n = F.greatest(best_n, train(f, j))
+            seen = sum((train(f, j) for j in range(K)), F.lit(0)) > 0
+            fb = F.element_at(fb_map, F.concat(F.col("column"), F.lit(f"|{f}")))
+            return F.when(seen, best).otherwise(fb)
+
+        preds = cells.select("column", *[F.col(f"c{f}_{j}") for f in range(folds) for j in range(K)],
+                             *[predicted(f).alias(f"p{f}") for f in range(folds)])
+        conf_aggs = [F.sum(sum((F.when(F.col(f"p{f}") == q, F.col(f"c{f}_{j}")).otherwise(0) for f in range(folds)),
+                               F.lit(0))).alias(f"m{j}_{q}") for j in range(K) for q in range(K)]
+        got = {}
+        for r in preds.groupBy("column").agg(*conf_aggs).collect():
+            m = [[r[f"m{j}_{q}"] or 0 for q in range(K)] for j in range(K)]
+            got[r["column"]] = _power_score(m)
     finally:
-        cnt.unpersist()
+        cells.unpersist()
     rows = [(c, float(got.get(c, 0.0))) for c in feats]
     return spark.createDataFrame(rows, "column string, score double")

@@ -24,7 +24,7 @@ from tablevet.session import ship_package
 # Rows of the reference set broadcast at a time (each chunk is one pass over the table).
 REFERENCE_CHUNK_ROWS = 50_000
 # Distance cells computed at once inside a task (rows × reference rows).
-BLOCK_CELLS = 4_000_000
+BLOCK_CELLS = 250_000
 
 
 def neighbour_count(n_rows: int, cap: int = 10_000) -> int:
@@ -68,44 +68,78 @@ def _to_numpy(tbl: pa.Table, n_num: int, n_cat: int):
 
 
 def _gower(x, c, cm, rx, rc, rcm, inv_range):
-    """Gower distance block: mean over features present in both rows; 1 if none shared."""
-    total = np.zeros((x.shape[0], rx.shape[0]))
-    count = np.zeros((x.shape[0], rx.shape[0]))
+    """Gower distance block: mean over features present in both rows; 1 if none shared.
+
+    Numbers contribute |a − b| / range (a zero or infinite range contributes 0),
+    categories 0 or 1.  Buffers are reused so each feature costs a few passes.
+    """
+    n, m = x.shape[0], rx.shape[0]
+    total = np.zeros((n, m))
+    count = None
     full = 0
+    buf = np.empty((n, m))
     for f in range(x.shape[1]):
         xa, xb = x[:, f], rx[:, f]
         gaps = np.isnan(xa).any() or np.isnan(xb).any()
-        if inv_range[f] == 0:
-            # Zero or infinite range: the feature still counts, contributing 0.
-            if gaps:
-                count += ~(np.isnan(xa)[:, None] | np.isnan(xb)[None, :])
-            else:
-                full += 1
-            continue
-        d = np.abs(xa[:, None] - xb[None, :])
-        d *= inv_range[f]
         if gaps:
             present = ~(np.isnan(xa)[:, None] | np.isnan(xb)[None, :])
-            total += np.where(present, d, 0.0)
-            count += present
+            count = present.astype(np.float64) if count is None else count + present
         else:
-            total += d
             full += 1
-    for f in range(c.shape[1]):
-        ca, cb = c[:, f], rc[:, f]
-        if cm[:, f].all() and rcm[:, f].all():
-            total += ca[:, None] != cb[None, :]
-            full += 1
-        else:
-            present = cm[:, f][:, None] & rcm[:, f][None, :]
-            total += present & (ca[:, None] != cb[None, :])
-            count += present
+        if inv_range[f] == 0:
+            continue
+        np.subtract(xa[:, None], xb[None, :], out=buf)
+        np.abs(buf, out=buf)
+        if gaps:
+            buf[~present] = 0.0
+        if inv_range[f] != 1.0:
+            buf *= inv_range[f]
+        total += buf
+    if c.shape[1]:
+        mism = np.zeros((n, m), dtype=np.int32)
+        for f in range(c.shape[1]):
+            ca, cb = c[:, f], rc[:, f]
+            neq = ca[:, None] != cb[None, :]
+            if cm[:, f].all() and rcm[:, f].all():
+                mism += neq
+                full += 1
+            else:
+                present = cm[:, f][:, None] & rcm[:, f][None, :]
+                mism += neq & present
+                count = present.astype(np.float64) if count is None else count + present
+        total += mism
+    if count is None:
+        return total / full if full else np.ones((n, m))
     count += full
     with np.errstate(invalid="ignore", divide="ignore"):
         return np.where(count > 0, total / np.maximum(count, 1), 1.0)
 
 
-def _knn_batches(batches, ref, inv_range, k, n_num, n_cat):
+def _neighbours(d, bid, rid, k):
+    """Indices (into the reference) and distances of the k nearest reference rows of each
+    row of a distance block, ordered by (distance, id); the row itself is excluded."""
+    d[bid[:, None] == rid[None, :]] = np.inf
+    kk = min(k, len(rid))
+    if kk < d.shape[1]:
+        part = np.argpartition(d, kk - 1, axis=1)
+        sel = part[:, :kk]
+        kth = np.take_along_axis(d, part[:, kk - 1:kk], 1)[:, 0]
+        ties = (d <= kth[:, None]).sum(axis=1) > kk
+    else:
+        sel = np.tile(np.arange(d.shape[1]), (d.shape[0], 1))
+        kth = None
+        ties = np.zeros(d.shape[0], dtype=bool)
+    sel = np.take_along_axis(sel, np.argsort(rid[sel], axis=1, kind="stable"), 1)
+    sel = np.take_along_axis(sel, np.argsort(np.take_along_axis(d, sel, 1), axis=1, kind="stable"), 1)
+    # Rows with ties at the k-th distance choose among all tied candidates by id.
+    for i in np.nonzero(ties)[0]:
+        row = d[i]
+        cand = np.nonzero(row <= kth[i])[0]
+        sel[i] = cand[np.lexsort((rid[cand], row[cand]))[:kk]]
+    return sel, np.take_along_axis(d, sel, 1)
+
+
+def _blocks(batches, ref, inv_range, n_num, n_cat):
     rid, rx, rc, rcm = ref
     for batch in batches:
         tbl = pa.Table.from_batches([batch])
@@ -113,37 +147,51 @@ def _knn_batches(batches, ref, inv_range, k, n_num, n_cat):
             continue
         ids, x, c, cm = _to_numpy(tbl, n_num, n_cat)
         step = max(1, BLOCK_CELLS // max(1, len(rid)))
-        out_ids, out_nb, out_d = [], [], []
         for s in range(0, len(ids), step):
             bid = ids[s:s + step]
-            d = _gower(x[s:s + step], c[s:s + step], cm[s:s + step], rx, rc, rcm, inv_range)
-            d[bid[:, None] == rid[None, :]] = np.inf
-            kk = min(k, len(rid))
-            if kk < d.shape[1]:
-                kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
-                sel = np.argpartition(d, kk - 1, axis=1)[:, :kk]
-                ties = (d <= kth[:, None]).sum(axis=1) > kk
+            yield bid, _gower(x[s:s + step], c[s:s + step], cm[s:s + step], rx, rc, rcm, inv_range)
+
+
+def _knn_batches(batches, ref, inv_range, k, n_num, n_cat):
+    """(id, neighbour ids, neighbour distances) per row against one reference chunk."""
+    rid = ref[0]
+    out_ids, out_nb, out_d = [], [], []
+    for bid, d in _blocks(batches, ref, inv_range, n_num, n_cat):
+        sel, dd = _neighbours(d, bid, rid, k)
+        for i in range(len(bid)):
+            ok = np.isfinite(dd[i])
+            out_ids.append(int(bid[i]))
+            out_nb.append(rid[sel[i][ok]].tolist())
+            out_d.append(dd[i][ok].tolist())
+    yield pa.RecordBatch.from_pydict(
+        {"_id": pa.array(out_ids, pa.int64()),
+         "nb": pa.array(out_nb, pa.list_(pa.int64())),
+         "nd": pa.array(out_d, pa.list_(pa.float64()))})
+
+
+def _pdist_batches(batches, ref, inv_range, k, n_num, n_cat, lam, ref_pdist=None):
+    """(id, pdist, mean neighbour pdist) per row: pdist = λ·sqrt(mean d²) over the k
+    nearest reference rows; the neighbour mean needs the reference rows' own pdist."""
+    rid = ref[0]
+    ids, pds, mps = [], [], []
+    for bid, d in _blocks(batches, ref, inv_range, n_num, n_cat):
+        sel, dd = _neighbours(d, bid, rid, k)
+        ok = np.isfinite(dd)
+        sq = np.where(ok, dd * dd, 0.0).sum(axis=1)
+        cnt = ok.sum(axis=1)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            pdist = lam * np.sqrt(sq / np.maximum(cnt, 1))
+            if ref_pdist is not None:
+                mp = np.where(ok, ref_pdist[sel], 0.0).sum(axis=1) / np.maximum(cnt, 1)
             else:
-                sel = np.tile(np.arange(d.shape[1]), (d.shape[0], 1))
-                ties = np.zeros(d.shape[0], dtype=bool)
-            # Order the k picks by (distance, id); rows with ties at the k-th distance
-            # choose among all tied candidates by id.
-            sel = np.take_along_axis(sel, np.argsort(rid[sel], axis=1, kind="stable"), 1)
-            sel = np.take_along_axis(sel, np.argsort(np.take_along_axis(d, sel, 1), axis=1, kind="stable"), 1)
-            for i in np.nonzero(ties)[0]:
-                row = d[i]
-                cand = np.nonzero(row <= kth[i])[0]
-                sel[i] = cand[np.lexsort((rid[cand], row[cand]))[:kk]]
-            dd = np.take_along_axis(d, sel, 1)
-            for i in range(len(bid)):
-                ok = np.isfinite(dd[i])
-                out_ids.append(int(bid[i]))
-                out_nb.append(rid[sel[i][ok]].tolist())
-                out_d.append(dd[i][ok].tolist())
-        yield pa.RecordBatch.from_pydict(
-            {"_id": pa.array(out_ids, pa.int64()),
-             "nb": pa.array(out_nb, pa.list_(pa.int64())),
-             "nd": pa.array(out_d, pa.list_(pa.float64()))})
+                mp = np.full(len(bid), np.nan)
+        ids.append(bid)
+        pds.append(pdist)
+        mps.append(mp)
+    if ids:
+        yield pa.RecordBatch.from_pydict({"_id": pa.array(np.concatenate(ids), pa.int64()),
+                                          "pdist": pa.array(np.concatenate(pds), pa.float64()),
+                                          "mpj": pa.array(np.concatenate(mps), pa.float64())})
 
 
 def _erf(s: pd.Series) -> pd.Series:
@@ -192,39 +240,55 @@ def outlier_scores(df: DataFrame, id_col: str, numeric: Sequence[str], categoric
             k = neighbour_count(n_rows, cap=n_ref if anchors is not None else 10_000)
         k = max(1, min(k, n_ref - 1))
         n_chunks = max(1, math.ceil(n_ref / REFERENCE_CHUNK_ROWS))
-        schema = T.StructType([T.StructField("_id", T.LongType()),
-                               T.StructField("nb", T.ArrayType(T.LongType())),
-                               T.StructField("nd", T.ArrayType(T.DoubleType()))])
-        parts = []
-        for ch in range(n_chunks):
-            chunk = ref_src if n_chunks == 1 else ref_src.where(F.pmod(F.xxhash64("_id"), F.lit(n_chunks)) == ch)
-            ref_tbl = chunk.toArrow()
-            ref = _to_numpy(ref_tbl, len(numeric), len(categorical))
+        lam = float(extent)
+        nn, nc = len(numeric), len(categorical)
+        if n_chunks == 1:
+            # Pass 1: the reference rows' own pdist (bounded by the reference size);
+            # pass 2: every row's pdist and the mean pdist of its neighbours.
+            ref = _to_numpy(ref_src.toArrow(), nn, nc)
             bref = spark.sparkContext.broadcast(ref)
-            kk, nn, nc, inv_b = k, len(numeric), len(categorical), inv
+            pschema = "_id bigint, pdist double, mpj double"
+
+            def first(batches, bref=bref):
+                yield from _pdist_batches(batches, bref.value, inv, k, nn, nc, lam)
 
-            def run(batches, bref=bref, kk=kk, nn=nn, nc=nc, inv_b=inv_b):
-                yield from _knn_batches(batches, bref.value, inv_b, kk, nn, nc)
+            ref_rows = ref_src.repartition(tasks).mapInArrow(first, pschema).select("_id", "pdist").collect()
+            lookup = {r["_id"]: r["pdist"] for r in ref_rows}
+            ref_pdist = np.array([lookup[i] for i in ref[0].tolist()], dtype=float)
+            bpd = spark.sparkContext.broadcast(ref_pdist)
 
-            parts.append(enc.mapInArrow(run, schema))
-        cand = parts[0]
-        if n_chunks > 1:
-            merged = cand
+            def second(batches, bref=bref, bpd=bpd):
+                yield from _pdist_batches(batches, bref.value, inv, k, nn, nc, lam, bpd.value)
+
+            pd_tbl = enc.mapInArrow(second, pschema)
+            mean_nb = pd_tbl.select("_id", "mpj")
+            pd_tbl = pd_tbl.select("_id", "pdist")
+        else:
+            schema = T.StructType([T.StructField("_id", T.LongType()),
+                                   T.StructField("nb", T.ArrayType(T.LongType())),
+                                   T.StructField("nd", T.ArrayType(T.DoubleType()))])
+            parts = []
+            for ch in range(n_chunks):
+                chunk = ref_src.where(F.pmod(F.xxhash64("_id"), F.lit(n_chunks)) == ch)
+                bref = spark.sparkContext.broadcast(_to_numpy(chunk.toArrow(), nn, nc))
+
+                def run(batches, bref=bref):
+                    yield from _knn_batches(batches, bref.value, inv, k, nn, nc)
+
+                parts.append(enc.mapInArrow(run, schema))
+            merged = parts[0]
             for p in parts[1:]:
                 merged = merged.unionByName(p)
+            # Per row, at most k candidates per chunk: a bounded list to reduce.
             exploded = merged.select("_id", F.inline(F.arrays_zip(F.col("nd").alias("d"), F.col("nb").alias("j"))))
             cand = (exploded.groupBy("_id")
                     .agg(F.slice(F.array_sort(F.collect_list(F.struct("d", "j"))), 1, k).alias("s"))
-                    .select("_id", F.col("s.j").alias("nb"), F.col("s.d").alias("nd")))
-        cand = cand.persist()
-        lam = float(extent)
-        pd_tbl = cand.select("_id", (F.lit(lam) * F.sqrt(F.aggregate("nd", F.lit(0.0), lambda a, d: a + d * d)
-                                                         / F.size("nd"))).alias("pdist"))
-        nbr = cand.select("_id", F.explode("nb").alias("j"))
-        ref_pd = pd_tbl.select(F.col("_id").alias("j"), F.col("pdist").alias("pj"))
-        if anchors is not None and n_ref <= anchors:
-            ref_pd = F.broadcast(ref_pd.join(ref_src.select(F.col("_id").alias("j")), "j", "left_semi"))
-        mean_nb = nbr.join(ref_pd, "j").groupBy("_id").agg(F.avg("pj").alias("mpj"))
+                    .select("_id", F.col("s.j").alias("nb"), F.col("s.d").alias("nd"))).persist()
+            pd_tbl = cand.select("_id", (F.lit(lam) * F.sqrt(F.aggregate("nd", F.lit(0.0), lambda a, d: a + d * d)
+                                                             / F.size("nd"))).alias("pdist"))
+            nbr = cand.select("_id", F.explode("nb").alias("j"))
+            ref_pd = pd_tbl.select(F.col("_id").alias("j"), F.col("pdist").alias("pj"))
+            mean_nb = nbr.join(ref_pd, "j").groupBy("_id").agg(F.avg("pj").alias("mpj"))
         plof = (pd_tbl.join(mean_nb, "_id")
                 .select("_id", F.when(F.col("mpj") > 0, F.col("pdist") / F.col("mpj") - 1).otherwise(0.0).alias("plof"))
                 .persist())
