@@ -48,19 +48,24 @@ def spearman_correlation(df: DataFrame, columns: Sequence[str], pairs=None) -> D
     pairs = list(pairs) if pairs is not None else _pairs(columns)
     if not pairs:
         return spark.createDataFrame([], "column_a string, column_b string, value double")
-    structs = [F.struct(F.lit(k).alias("pair"), _present_double(a).alias("va"), _present_double(b).alias("vb"))
+    used = list(dict.fromkeys(c for pair in pairs for c in pair))
+    ix = {c: i for i, c in enumerate(used)}
+    # Values in their own projection first, then one stacked row per pair and row.
+    vals = df.select(*[_present_double(c).alias(f"_x{i}") for i, c in enumerate(used)])
+    structs = [F.struct(F.lit(k).alias("pair"), F.col(f"_x{ix[a]}").alias("va"), F.col(f"_x{ix[b]}").alias("vb"))
                for k, (a, b) in enumerate(pairs)]
-    long = df.select(F.inline(F.array(*structs))).where(F.col("va").isNotNull() & F.col("vb").isNotNull())
+    long = vals.select(F.inline(F.array(*structs))).where(F.col("va").isNotNull() & F.col("vb").isNotNull())
     joint = long.groupBy("pair", "va", "vb").agg(F.count(F.lit(1)).alias("n")).persist()
     try:
-        def ranks(side):
-            m = joint.groupBy("pair", F.col(side).alias("v")).agg(F.sum("n").alias("n"))
-            c = cumulative_counts(m, ["pair"], "v", "n")
-            return c.select("pair", F.col("v").alias(side),
-                            (F.col("below") + (F.col("n") + 1) / 2.0 - (F.col("total") + 1) / 2.0).alias("r_" + side),
-                            F.col("total"))
-        ra = ranks("va")
-        rb = ranks("vb").drop("total")
+        # Marginal value counts of both sides, ranked in one pass (side 0 = a, 1 = b).
+        margins = (joint.select("pair", F.lit(0).alias("side"), F.col("va").alias("v"), "n")
+                   .unionByName(joint.select("pair", F.lit(1).alias("side"), F.col("vb").alias("v"), "n"))
+                   .groupBy("pair", "side", "v").agg(F.sum("n").alias("n")))
+        ranked = cumulative_counts(margins, ["pair", "side"], "v", "n").select(
+            "pair", "side", "v",
+            (F.col("below") + (F.col("n") + 1) / 2.0 - (F.col("total") + 1) / 2.0).alias("r")).persist()
+        ra = ranked.where("side = 0").select("pair", F.col("v").alias("va"), F.col("r").alias("r_va"))
+        rb = ranked.where("side = 1").select("pair", F.col("v").alias("vb"), F.col("r").alias("r_vb"))
         j = joint.join(ra, ["pair", "va"]).join(rb, ["pair", "vb"])
         agg = j.groupBy("pair").agg(
             F.sum(F.col("n") * F.col("r_va") * F.col("r_vb")).alias("sxy"),
@@ -128,9 +133,12 @@ def theils_u(df: DataFrame, columns: Sequence[str], pairs=None) -> DataFrame:
     pairs = list(pairs) if pairs is not None else _pairs(columns)
     if not pairs:
         return spark.createDataFrame([], "column_a string, column_b string, value double")
-    structs = [F.struct(F.lit(k).alias("pair"), col(a).cast("string").alias("a"), col(b).cast("string").alias("b"))
+    used = list(dict.fromkeys(c for pair in pairs for c in pair))
+    ix = {c: i for i, c in enumerate(used)}
+    vals = df.select(*[col(c).cast("string").alias(f"_s{i}") for i, c in enumerate(used)])
+    structs = [F.struct(F.lit(k).alias("pair"), F.col(f"_s{ix[a]}").alias("a"), F.col(f"_s{ix[b]}").alias("b"))
                for k, (a, b) in enumerate(pairs)]
-    long = df.select(F.inline(F.array(*structs))).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    long = vals.select(F.inline(F.array(*structs))).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     joint = long.groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("n")).persist()
     try:
         def plogp(n, total):
@@ -230,12 +238,14 @@ def target_leakage(df: DataFrame, target: str, features: Sequence[str], threshol
         base = df.join(F.broadcast(codes), target).withColumn("_y", F.col("code").cast("double"))
     else:
         base = df.withColumn("_y", col(target).cast("double"))
-    structs = []
-    for k, c in enumerate(features):
+    def fin(c):
         v = col(c).cast("double")
-        fin = F.when(~F.isnan(v) & ~v.isin(INF, -INF), v)
-        structs.append(F.struct(F.lit(k).alias("k"), fin.alias("x"), F.col("_y").alias("y")))
-    long = base.select(F.inline(F.array(*structs))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+        return F.when(~F.isnan(v) & ~v.isin(INF, -INF), v)
+
+    vals = base.select("_y", *[fin(c).alias(f"_x{k}") for k, c in enumerate(features)])
+    structs = [F.struct(F.lit(k).alias("k"), F.col(f"_x{k}").alias("x"), F.col("_y").alias("y"))
+               for k in range(len(features))]
+    long = vals.select(F.inline(F.array(*structs))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     agg = long.groupBy("k").agg(F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
                                 F.regr_sxy("y", "x").alias("sxy"))
     value = F.when((F.col("sxx") > 0) & (F.col("syy") > 0),
@@ -312,8 +322,11 @@ def predictive_power(df: DataFrame, target: str, categorical: Sequence[str], num
             # Levels are grouped by a 64-bit hash of their text, so long free-text
             # values are never shuffled as keys.
             bucket = F.when(col(c).isNotNull(), F.xxhash64(col(c).cast("string")))
-        structs.append(F.struct(F.lit(c).alias("column"), bucket.alias("bucket")))
-    long = base.select("_y", "_fold", F.inline(F.array(*structs))).where(F.col("bucket").isNotNull())
+        structs.append(bucket)
+    buckets = base.select("_y", "_fold", *[b.alias(f"_k{i}") for i, b in enumerate(structs)])
+    long = buckets.select("_y", "_fold", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"_k{i}").alias("bucket")) for i, c in enumerate(feats)]))) \
+        .where(F.col("bucket").isNotNull())
     # Class labels: bounded by the class count, which is checked.
     labels = sorted(r["_y"] for r in base.select("_y").distinct().limit(MAX_CODED_CLASSES + 1).collect())
     if len(labels) > MAX_CODED_CLASSES:

@@ -63,8 +63,9 @@ def encode_ordinal(df: DataFrame, columns: Sequence[str], order: str) -> DataFra
     spark = df.sparkSession
     if not columns:
         return spark.createDataFrame([], "column string, value string, code int, first_id bigint")
-    structs = [F.struct(F.lit(c).alias("column"), col(c).cast("string").alias("value")) for c in columns]
-    long = df.select(col(order).alias("_o"), F.inline(F.array(*structs))).where(F.col("value").isNotNull())
+    vals = df.select(col(order).alias("_o"), *[col(c).cast("string").alias(f"_s{i}") for i, c in enumerate(columns)])
+    structs = [F.struct(F.lit(c).alias("column"), F.col(f"_s{i}").alias("value")) for i, c in enumerate(columns)]
+    long = vals.select("_o", F.inline(F.array(*structs))).where(F.col("value").isNotNull())
     first = long.groupBy("column", "value").agg(F.min("_o").alias("first_id"))
     # Distinct values never share a first id within a column unless one row holds both,
     # which cannot happen; count first appearances strictly before each one.
@@ -124,8 +125,9 @@ def target_mean_table(df: DataFrame, columns: Sequence[str], y: str, smoothing_m
     if not columns:
         return spark.createDataFrame([], "column string, level string, n bigint, level_mean double, encoded double")
     prior = df.agg(F.avg(col(y)).alias("p")).collect()[0]["p"]
-    structs = [F.struct(F.lit(c).alias("column"), col(c).cast("string").alias("level")) for c in columns]
-    long = df.select(col(y).cast("double").alias("_y"), F.inline(F.array(*structs)))
+    vals = df.select(col(y).cast("double").alias("_y"), *[col(c).cast("string").alias(f"_s{i}") for i, c in enumerate(columns)])
+    structs = [F.struct(F.lit(c).alias("column"), F.col(f"_s{i}").alias("level")) for i, c in enumerate(columns)]
+    long = vals.select("_y", F.inline(F.array(*structs)))
     g = long.groupBy("column", "level").agg(F.count(F.lit(1)).alias("n"), F.avg("_y").alias("level_mean"))
     w = 1 / (1 + F.exp(-(F.col("n") - smoothing_mid) / smoothing_width))
     return g.withColumn("encoded", w * F.col("level_mean") + (1 - w) * F.lit(prior))

@@ -22,9 +22,9 @@ from tablevet.operators.stats import (
 )
 
 
-def distinct_counts(df: DataFrame, columns=None) -> DataFrame:
+def distinct_counts(df: DataFrame, columns=None, vc: DataFrame | None = None) -> DataFrame:
     """(column, n_distinct, is_single_value) over non-null exact values."""
-    return distinct_counts_frame(df, columns).select(
+    return distinct_counts_frame(df, columns, vc).select(
         "column", "n_distinct", (F.col("n_distinct") == 1).alias("is_single_value"), "col_pos")
 
 
@@ -57,7 +57,7 @@ def approx_distinct_counts(df: DataFrame, rsd: float = 0.02, exact_below: int =
                       "col_pos")
 
 
-def mixed_types(df: DataFrame, columns=None) -> DataFrame:
+def mixed_types(df: DataFrame, columns=None, vc: DataFrame | None = None) -> DataFrame:
     """(column, string_share, number_share, is_mixed, string_examples, number_examples).
 
     For string columns: the shares of non-null cells that read as numbers and as text,
@@ -69,7 +69,8 @@ def mixed_types(df: DataFrame, columns=None) -> DataFrame:
         return spark.createDataFrame(
             [], "column string, string_share double, number_share double, is_mixed boolean, "
                 "string_examples array<string>, number_examples array<string>")
-    vc = value_counts(df, columns).withColumn("is_number", F.col("value").rlike(NUMBER_PATTERN))
+    vc = value_counts(df, columns) if vc is None else vc.where(F.col("column").isin(columns))
+    vc = vc.withColumn("is_number", F.col("value").rlike(NUMBER_PATTERN))
     shares = vc.groupBy("column").agg(
         F.sum("n").alias("_nn"), F.sum(F.when(F.col("is_number"), F.col("n")).otherwise(0)).alias("_num"))
     w = Window.partitionBy("column", "is_number").orderBy("value")
@@ -89,7 +90,8 @@ def mixed_types(df: DataFrame, columns=None) -> DataFrame:
         "col_pos")
 
 
-def special_characters(df: DataFrame, columns=None, top: int = 5, n_rows: int | None = None) -> DataFrame:
+def special_characters(df: DataFrame, columns=None, top: int = 5, n_rows: int | None = None,
+                       vc: DataFrame | None = None) -> DataFrame:
     """(column, pct_special, rank, token, n): symbol-only cells per string column.
 
     pct_special is the share of all rows; the `top` most common symbol-only values are
@@ -100,8 +102,11 @@ def special_characters(df: DataFrame, columns=None, top: int = 5, n_rows: int |
     if not columns:
         return spark.createDataFrame([], "column string, pct_special double, rank int, token string, n bigint")
     n_rows = df.count() if n_rows is None else n_rows
-    long = cells(df, columns).where(is_symbol_only(F.col("value")))
-    vc = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    if vc is None:
+        long = cells(df, columns).where(is_symbol_only(F.col("value")))
+        vc = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    else:
+        vc = vc.where(F.col("column").isin(columns) & is_symbol_only(F.col("value")))
     totals = vc.groupBy("column").agg(F.sum("n").alias("_special"))
     w = Window.partitionBy("column").orderBy(F.desc("n"), F.asc("value"))
     top_rows = vc.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
@@ -113,7 +118,7 @@ def special_characters(df: DataFrame, columns=None, top: int = 5, n_rows: int |
         F.col("value").alias("token"), "n", "col_pos")
 
 
-def string_mismatch(df: DataFrame, columns, n_rows: int | None = None) -> DataFrame:
+def string_mismatch(df: DataFrame, columns, n_rows: int | None = None, vc: DataFrame | None = None) -> DataFrame:
     """(column, base_form, value, n, pct): spellings that share a non-empty base form.
 
     A base form keeps letters and digits only and lower-cases them; two or more distinct
@@ -124,8 +129,8 @@ def string_mismatch(df: DataFrame, columns, n_rows: int | None = None) -> DataFr
     if not columns:
         return spark.createDataFrame([], "column string, base_form string, value string, n bigint, pct double")
     n_rows = df.count() if n_rows is None else n_rows
-    vc = value_counts(df, columns).withColumn("base_form", base_form(F.col("value"))) \
-        .where(F.length("base_form") > 0)
+    vc = value_counts(df, columns) if vc is None else vc.where(F.col("column").isin(columns))
+    vc = vc.withColumn("base_form", base_form(F.col("value"))).where(F.length("base_form") > 0)
     groups = vc.groupBy("column", "base_form").agg(F.count(F.lit(1)).alias("_spellings")) \
         .where(F.col("_spellings") > 1)
     names = columns_frame(spark, columns)

@@ -34,11 +34,14 @@ def long_rows(values: dict[str, list], schema: str, spark) -> DataFrame:
 def cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Long view (`keep`..., column, value) of the chosen columns, values as text, nulls kept."""
     dtypes = {f.name: f.dataType for f in df.schema.fields}
-    structs = [F.struct(F.lit(c).alias("column"), value_text(col(c), dtypes[c]).alias("value"))
-               for c in columns]
-    if not structs:
+    if not columns:
         return df.sparkSession.createDataFrame([], "column string, value string")
-    return df.select(*[col(k) for k in keep], F.inline(F.array(*structs)))
+    # Values are computed in their own projection, then stacked: expressions inside the
+    # generator would be evaluated once per output row instead of once per input row.
+    texts = df.select(*[col(k) for k in keep],
+                      *[value_text(col(c), dtypes[c]).alias(f"_v{i}") for i, c in enumerate(columns)])
+    structs = [F.struct(F.lit(c).alias("column"), F.col(f"_v{i}").alias("value")) for i, c in enumerate(columns)]
+    return texts.select(*[col(k) for k in keep], F.inline(F.array(*structs)))
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], keep_nulls: bool = False) -> DataFrame:
@@ -75,10 +78,13 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return wide.select(F.inline(F.array(*structs)))
 
 
-def distinct_counts_frame(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """(column, col_pos, n_distinct) of non-null exact values; all-null columns give 0."""
+def distinct_counts_frame(df: DataFrame, columns: Sequence[str] | None = None,
+                          vc: DataFrame | None = None) -> DataFrame:
+    """(column, col_pos, n_distinct) of non-null exact values; all-null columns give 0.
+    `vc` may pass precomputed value counts of these columns."""
     columns = list(columns if columns is not None else df.columns)
-    per_col = value_counts(df, columns).groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct"))
+    vc = value_counts(df, columns) if vc is None else vc.where(F.col("column").isin(columns))
+    per_col = vc.groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct"))
     names = columns_frame(df.sparkSession, columns)
     return (names.join(per_col, "column", "left")
             .select("column", "col_pos", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")))
@@ -128,8 +134,9 @@ def cumulative_counts(vc: DataFrame, groups: Sequence[str], value: str, count: s
 
 def numeric_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column, v double, n) over non-null values of numeric columns."""
-    structs = [F.struct(F.lit(c).alias("column"), col(c).cast("double").alias("v")) for c in columns]
-    long = df.select(F.inline(F.array(*structs))).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    vals = df.select(*[col(c).cast("double").alias(f"_v{i}") for i, c in enumerate(columns)])
+    structs = [F.struct(F.lit(c).alias("column"), F.col(f"_v{i}").alias("v")) for i, c in enumerate(columns)]
+    long = vals.select(F.inline(F.array(*structs))).where(F.col("v").isNotNull() & ~F.isnan("v"))
     return long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n"))
 
 
