@@ -67,23 +67,25 @@ def _to_numpy(tbl: pa.Table, n_num: int, n_cat: int):
     return ids, x, c, cm
 
 
-def _gower(x, c, cm, rx, rc, rcm, inv_range):
+def _gower(x, c, cm, rx, rc, rcm, inv_range, dtype=np.float64):
     """Gower distance block: mean over features present in both rows; 1 if none shared.
 
     Numbers contribute |a − b| / range (a zero or infinite range contributes 0),
-    categories 0 or 1.  Buffers are reused so each feature costs a few passes.
+    categories 0 or 1.  Buffers are reused so each feature costs a few passes; `dtype`
+    float32 halves the memory traffic where distances need not be exact.
     """
     n, m = x.shape[0], rx.shape[0]
-    total = np.zeros((n, m))
+    total = np.zeros((n, m), dtype=dtype)
     count = None
     full = 0
-    buf = np.empty((n, m))
+    buf = np.empty((n, m), dtype=dtype)
+    xs, rxs = x.astype(dtype, copy=False), rx.astype(dtype, copy=False)
     for f in range(x.shape[1]):
-        xa, xb = x[:, f], rx[:, f]
+        xa, xb = xs[:, f], rxs[:, f]
         gaps = np.isnan(xa).any() or np.isnan(xb).any()
         if gaps:
             present = ~(np.isnan(xa)[:, None] | np.isnan(xb)[None, :])
-            count = present.astype(np.float64) if count is None else count + present
+            count = present.astype(dtype) if count is None else count + present
         else:
             full += 1
         if inv_range[f] == 0:
@@ -93,26 +95,27 @@ def _gower(x, c, cm, rx, rc, rcm, inv_range):
         if gaps:
             buf[~present] = 0.0
         if inv_range[f] != 1.0:
-            buf *= inv_range[f]
+            buf *= dtype(inv_range[f])
         total += buf
     if c.shape[1]:
-        mism = np.zeros((n, m), dtype=np.int32)
+        mism = np.zeros((n, m), dtype=np.int16)
+        neq = np.empty((n, m), dtype=bool)
         for f in range(c.shape[1]):
             ca, cb = c[:, f], rc[:, f]
-            neq = ca[:, None] != cb[None, :]
+            np.not_equal(ca[:, None], cb[None, :], out=neq)
             if cm[:, f].all() and rcm[:, f].all():
-                mism += neq
                 full += 1
             else:
                 present = cm[:, f][:, None] & rcm[:, f][None, :]
-                mism += neq & present
-                count = present.astype(np.float64) if count is None else count + present
+                neq &= present
+                count = present.astype(dtype) if count is None else count + present
+            np.add(mism, neq, out=mism, casting="unsafe")
         total += mism
     if count is None:
-        return total / full if full else np.ones((n, m))
+        return total / dtype(full) if full else np.ones((n, m), dtype=dtype)
     count += full
     with np.errstate(invalid="ignore", divide="ignore"):
-        return np.where(count > 0, total / np.maximum(count, 1), 1.0)
+        return np.where(count > 0, total / np.maximum(count, 1), dtype(1.0))
 
 
 def _neighbours(d, bid, rid, k):
@@ -139,8 +142,9 @@ def _neighbours(d, bid, rid, k):
     return sel, np.take_along_axis(d, sel, 1)
 
 
-def _blocks(batches, ref, inv_range, n_num, n_cat):
+def _blocks(batches, ref, inv_range, n_num, n_cat, dtype=np.float64):
     rid, rx, rc, rcm = ref
+    rx = rx.astype(dtype)
     for batch in batches:
         tbl = pa.Table.from_batches([batch])
         if tbl.num_rows == 0:
@@ -149,33 +153,34 @@ def _blocks(batches, ref, inv_range, n_num, n_cat):
         step = max(1, BLOCK_CELLS // max(1, len(rid)))
         for s in range(0, len(ids), step):
             bid = ids[s:s + step]
-            yield bid, _gower(x[s:s + step], c[s:s + step], cm[s:s + step], rx, rc, rcm, inv_range)
+            yield bid, _gower(x[s:s + step], c[s:s + step], cm[s:s + step], rx, rc, rcm, inv_range, dtype)
 
 
-def _knn_batches(batches, ref, inv_range, k, n_num, n_cat):
+def _knn_batches(batches, ref, inv_range, k, n_num, n_cat, dtype=np.float64):
     """(id, neighbour ids, neighbour distances) per row against one reference chunk."""
     rid = ref[0]
     out_ids, out_nb, out_d = [], [], []
-    for bid, d in _blocks(batches, ref, inv_range, n_num, n_cat):
+    for bid, d in _blocks(batches, ref, inv_range, n_num, n_cat, dtype):
         sel, dd = _neighbours(d, bid, rid, k)
         for i in range(len(bid)):
             ok = np.isfinite(dd[i])
             out_ids.append(int(bid[i]))
             out_nb.append(rid[sel[i][ok]].tolist())
-            out_d.append(dd[i][ok].tolist())
+            out_d.append(dd[i][ok].astype(np.float64).tolist())
     yield pa.RecordBatch.from_pydict(
         {"_id": pa.array(out_ids, pa.int64()),
          "nb": pa.array(out_nb, pa.list_(pa.int64())),
          "nd": pa.array(out_d, pa.list_(pa.float64()))})
 
 
-def _pdist_batches(batches, ref, inv_range, k, n_num, n_cat, lam, ref_pdist=None):
+def _pdist_batches(batches, ref, inv_range, k, n_num, n_cat, lam, ref_pdist=None, dtype=np.float64):
     """(id, pdist, mean neighbour pdist) per row: pdist = λ·sqrt(mean d²) over the k
     nearest reference rows; the neighbour mean needs the reference rows' own pdist."""
     rid = ref[0]
     ids, pds, mps = [], [], []
-    for bid, d in _blocks(batches, ref, inv_range, n_num, n_cat):
+    for bid, d in _blocks(batches, ref, inv_range, n_num, n_cat, dtype):
         sel, dd = _neighbours(d, bid, rid, k)
+        dd = dd.astype(np.float64)
         ok = np.isfinite(dd)
         sq = np.where(ok, dd * dd, 0.0).sum(axis=1)
         cnt = ok.sum(axis=1)
@@ -241,6 +246,9 @@ def outlier_scores(df: DataFrame, id_col: str, numeric: Sequence[str], categoric
         k = max(1, min(k, n_ref - 1))
         n_chunks = max(1, math.ceil(n_ref / REFERENCE_CHUNK_ROWS))
         lam = float(extent)
+        # Exact while every row is a reference row; with anchors the search is an
+        # approximation anyway, and single precision halves its memory traffic.
+        dtype = np.float64 if n_ref >= n_rows else np.float32
         nn, nc = len(numeric), len(categorical)
         if n_chunks == 1:
             # Pass 1: the reference rows' own pdist (bounded by the reference size);
@@ -250,7 +258,7 @@ def outlier_scores(df: DataFrame, id_col: str, numeric: Sequence[str], categoric
             pschema = "_id bigint, pdist double, mpj double"
 
             def first(batches, bref=bref):
-                yield from _pdist_batches(batches, bref.value, inv, k, nn, nc, lam)
+                yield from _pdist_batches(batches, bref.value, inv, k, nn, nc, lam, None, dtype)
 
             ref_rows = ref_src.repartition(tasks).mapInArrow(first, pschema).select("_id", "pdist").collect()
             lookup = {r["_id"]: r["pdist"] for r in ref_rows}
@@ -258,7 +266,7 @@ def outlier_scores(df: DataFrame, id_col: str, numeric: Sequence[str], categoric
             bpd = spark.sparkContext.broadcast(ref_pdist)
 
             def second(batches, bref=bref, bpd=bpd):
-                yield from _pdist_batches(batches, bref.value, inv, k, nn, nc, lam, bpd.value)
+                yield from _pdist_batches(batches, bref.value, inv, k, nn, nc, lam, bpd.value, dtype)
 
             pd_tbl = enc.mapInArrow(second, pschema)
             mean_nb = pd_tbl.select("_id", "mpj")
@@ -273,7 +281,7 @@ def outlier_scores(df: DataFrame, id_col: str, numeric: Sequence[str], categoric
                 bref = spark.sparkContext.broadcast(_to_numpy(chunk.toArrow(), nn, nc))
 
                 def run(batches, bref=bref):
-                    yield from _knn_batches(batches, bref.value, inv, k, nn, nc)
+                    yield from _knn_batches(batches, bref.value, inv, k, nn, nc, dtype)
 
                 parts.append(enc.mapInArrow(run, schema))
             merged = parts[0]
