@@ -8,7 +8,9 @@ joins and aggregates.
 
 from __future__ import annotations
 
+import logging
 import math
+import time
 from collections.abc import Sequence
 
 import numpy as np
@@ -21,6 +23,8 @@ from pyspark.sql import types as T
 from tablevet.functions.exprs import col, seeded_hash
 from tablevet.session import ship_package
 
+log = logging.getLogger(__name__)
+
 # Rows of the reference set broadcast at a time (each chunk is one pass over the table).
 REFERENCE_CHUNK_ROWS = 50_000
 # Distance cells computed at once inside a task (rows × reference rows).
@@ -71,49 +75,69 @@ def _gower(x, c, cm, rx, rc, rcm, inv_range, dtype=np.float64):
     """Gower distance block: mean over features present in both rows; 1 if none shared.
 
     Numbers contribute |a − b| / range (a zero or infinite range contributes 0),
-    categories 0 or 1.  Buffers are reused so each feature costs a few passes; `dtype`
-    float32 halves the memory traffic where distances need not be exact.
+    categories 0 or 1.  Missing values are handled by counting: the shared-feature count
+    is F minus each side's missing features plus the features missing on both, so only
+    features with gaps on both sides cost an extra pass.  `dtype` float32 halves the
+    memory traffic where distances need not be exact.
     """
     n, m = x.shape[0], rx.shape[0]
     total = np.zeros((n, m), dtype=dtype)
-    count = None
-    full = 0
     buf = np.empty((n, m), dtype=dtype)
+    miss_a = np.zeros(n, dtype=dtype)
+    miss_b = np.zeros(m, dtype=dtype)
+    both = None
     xs, rxs = x.astype(dtype, copy=False), rx.astype(dtype, copy=False)
     for f in range(x.shape[1]):
         xa, xb = xs[:, f], rxs[:, f]
-        gaps = np.isnan(xa).any() or np.isnan(xb).any()
-        if gaps:
-            present = ~(np.isnan(xa)[:, None] | np.isnan(xb)[None, :])
-            count = present.astype(dtype) if count is None else count + present
-        else:
-            full += 1
+        na, nb = np.isnan(xa), np.isnan(xb)
+        gap_a, gap_b = na.any(), nb.any()
+        if gap_a:
+            miss_a += na
+        if gap_b:
+            miss_b += nb
+        if gap_a and gap_b:
+            outer = np.multiply.outer(na.astype(dtype), nb.astype(dtype))
+            both = outer if both is None else both + outer
         if inv_range[f] == 0:
             continue
         np.subtract(xa[:, None], xb[None, :], out=buf)
         np.abs(buf, out=buf)
-        if gaps:
-            buf[~present] = 0.0
-        if inv_range[f] != 1.0:
-            buf *= dtype(inv_range[f])
+        if gap_a or gap_b:
+            np.nan_to_num(buf, copy=False, nan=0.0)
         total += buf
     if c.shape[1]:
         mism = np.zeros((n, m), dtype=np.int16)
         neq = np.empty((n, m), dtype=bool)
+        cat_a = np.zeros(n, dtype=dtype)
+        cat_b = np.zeros(m, dtype=dtype)
+        cat_both = None
         for f in range(c.shape[1]):
-            ca, cb = c[:, f], rc[:, f]
+            na, nb = ~cm[:, f], ~rcm[:, f]
+            gap_a, gap_b = na.any(), nb.any()
+            # Distinct sentinels make every pair with a missing side unequal exactly once;
+            # those pairs are taken out again below.
+            ca = np.where(na, -1, c[:, f]) if gap_a else c[:, f]
+            cb = np.where(nb, -2, rc[:, f]) if gap_b else rc[:, f]
             np.not_equal(ca[:, None], cb[None, :], out=neq)
-            if cm[:, f].all() and rcm[:, f].all():
-                full += 1
-            else:
-                present = cm[:, f][:, None] & rcm[:, f][None, :]
-                neq &= present
-                count = present.astype(dtype) if count is None else count + present
             np.add(mism, neq, out=mism, casting="unsafe")
+            if gap_a:
+                cat_a += na
+            if gap_b:
+                cat_b += nb
+            if gap_a and gap_b:
+                outer = np.multiply.outer(na.astype(dtype), nb.astype(dtype))
+                cat_both = outer if cat_both is None else cat_both + outer
         total += mism
-    if count is None:
-        return total / dtype(full) if full else np.ones((n, m), dtype=dtype)
-    count += full
+        total -= cat_a[:, None]
+        total -= cat_b[None, :]
+        if cat_both is not None:
+            total += cat_both
+            both = cat_both if both is None else both + cat_both
+        miss_a += cat_a
+        miss_b += cat_b
+    count = dtype(x.shape[1] + c.shape[1]) - miss_a[:, None] - miss_b[None, :]
+    if both is not None:
+        count += both
     with np.errstate(invalid="ignore", divide="ignore"):
         return np.where(count > 0, total / np.maximum(count, 1), dtype(1.0))
 
@@ -142,14 +166,24 @@ def _neighbours(d, bid, rid, k):
     return sel, np.take_along_axis(d, sel, 1)
 
 
+def _scaled(x, inv_range):
+    """Numbers divided by their feature's range, so a distance term is a plain |a − b|;
+    a feature with zero or infinite range keeps only its missing marks."""
+    out = x * np.where(inv_range == 0, 1.0, inv_range)
+    for f in np.nonzero(inv_range == 0)[0]:
+        out[:, f] = np.where(np.isnan(x[:, f]), np.nan, 0.0)
+    return out
+
+
 def _blocks(batches, ref, inv_range, n_num, n_cat, dtype=np.float64):
     rid, rx, rc, rcm = ref
-    rx = rx.astype(dtype)
+    rx = _scaled(rx, inv_range).astype(dtype)
     for batch in batches:
         tbl = pa.Table.from_batches([batch])
         if tbl.num_rows == 0:
             continue
         ids, x, c, cm = _to_numpy(tbl, n_num, n_cat)
+        x = _scaled(x, inv_range)
         step = max(1, BLOCK_CELLS // max(1, len(rid)))
         for s in range(0, len(ids), step):
             bid = ids[s:s + step]
@@ -234,7 +268,7 @@ def outlier_scores(df: DataFrame, id_col: str, numeric: Sequence[str], categoric
             inv = np.zeros(0)
         # Spread the rows over enough tasks for the distance work (input files may be a
         # single row group).
-        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / 20_000))
+        tasks = max(4 * spark.sparkContext.defaultParallelism, math.ceil(n_rows / 20_000))
         enc = enc.repartition(tasks).persist()
         ref_src = enc
         if anchors is not None and n_rows > anchors:
@@ -260,7 +294,9 @@ def outlier_scores(df: DataFrame, id_col: str, numeric: Sequence[str], categoric
             def first(batches, bref=bref):
                 yield from _pdist_batches(batches, bref.value, inv, k, nn, nc, lam, None, dtype)
 
+            t0 = time.time()
             ref_rows = ref_src.repartition(tasks).mapInArrow(first, pschema).select("_id", "pdist").collect()
+            log.info("reference pdist of %d rows in %.2f s", len(ref_rows), time.time() - t0)
             lookup = {r["_id"]: r["pdist"] for r in ref_rows}
             ref_pdist = np.array([lookup[i] for i in ref[0].tolist()], dtype=float)
             bpd = spark.sparkContext.broadcast(ref_pdist)
@@ -300,7 +336,9 @@ def outlier_scores(df: DataFrame, id_col: str, numeric: Sequence[str], categoric
         plof = (pd_tbl.join(mean_nb, "_id")
                 .select("_id", F.when(F.col("mpj") > 0, F.col("pdist") / F.col("mpj") - 1).otherwise(0.0).alias("plof"))
                 .persist())
+        t0 = time.time()
         nplof = plof.agg(F.avg(F.col("plof") * F.col("plof")).alias("m")).collect()[0]["m"] or 0.0
+        log.info("pdist and PLOF of %d rows in %.2f s", n_rows, time.time() - t0)
         nplof = lam * math.sqrt(nplof)
         if nplof > 0:
             score = F.greatest(F.lit(0.0), erf_udf(F.col("plof") / F.lit(nplof * math.sqrt(2.0))))

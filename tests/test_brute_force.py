@@ -23,7 +23,7 @@ def lop_brute(xs, ids, k, lam=3.0):
     rng = []
     for c in cols:
         vals = [v for v in c if v is not None]
-        r = max(vals) - min(vals) if vals else 0
+        r = max(vals) - min(vals) if vals and not isinstance(vals[0], str) else 0
         rng.append(r)
 
     def dist(a, b):
@@ -32,7 +32,9 @@ def lop_brute(xs, ids, k, lam=3.0):
             if a[f] is None or b[f] is None:
                 continue
             cnt += 1
-            if rng[f] > 0:
+            if isinstance(a[f], str):
+                tot += a[f] != b[f]
+            elif rng[f] > 0:
                 tot += abs(a[f] - b[f]) / rng[f]
         return tot / cnt if cnt else 1.0
 
@@ -68,10 +70,15 @@ def test_outlier_scores_match_brute_force(spark):
 
 def test_outlier_scores_with_categories_and_anchor_equivalence(spark):
     random.seed(3)
-    rows = [(i, random.random(), random.choice(["x", "y", None])) for i in range(60)]
-    df = spark.createDataFrame(rows, "id long, a double, c string")
-    exact = {r["id"]: r["score"] for r in outliers.outlier_scores(df, "id", ["a"], ["c"]).collect()}
-    anchored = {r["id"]: r["score"] for r in outliers.outlier_scores(df, "id", ["a"], ["c"], anchors=1000).collect()}
+    rows = [(i, random.random() if i % 7 else None, random.choice(["x", "y", None]), random.choice(["p", "q"]))
+            for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, a double, c string, d string")
+    exact = {r["id"]: r["score"] for r in outliers.outlier_scores(df, "id", ["a"], ["c", "d"]).collect()}
+    k = outliers.neighbour_count(len(rows))
+    want = lop_brute([(a, c, d) for _, a, c, d in rows], [i for i, *_ in rows], k)
+    for (i, *_), w in zip(rows, want):
+        assert exact[i] == pytest.approx(w, abs=1e-9)
+    anchored = {r["id"]: r["score"] for r in outliers.outlier_scores(df, "id", ["a"], ["c", "d"], anchors=1000).collect()}
     assert exact == pytest.approx(anchored)
 
 
