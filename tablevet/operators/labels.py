@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablevet.functions.exprs import col, round_half_even
+from tablevet.operators.stats import cumulative_counts
 
 
 def class_balance(df: DataFrame, target: str) -> DataFrame:
@@ -136,13 +137,22 @@ def label_issues(probs: DataFrame, id_col: str, label_col: str = "label", probs_
                 .withColumn("m", F.bround(F.col("c") / F.col("ct") * F.col("n_i"), 0).cast("bigint"))
                 .where((F.col("i") != F.col("conf")) & (F.col("m") > 0))
                 .select("i", F.col("conf").alias("j"), "m"))
-    # Candidate rows for each off-diagonal cell: rows given i whose top class is not i.
-    # The margin is ranked within (i, j); the window holds at most the rows given i.
+    # Candidate rows for each off-diagonal cell: rows given i whose top class is not i,
+    # ranked by margin p_j − p_i (largest first, ties by id).  The rank is read off
+    # distributed cumulative counts of the margins, so a class holding most of the table
+    # is not ranked in one task; only rows tied on one margin value share a window.
     cand = (rows.where(F.col("top") != F.col("i")).join(F.broadcast(cal), "i")
-                .withColumn("margin", F.element_at("p", F.col("j") + 1) - F.col("p_i")))
-    w = Window.partitionBy("i", "j").orderBy(F.desc("margin"), F.asc("_id"))
-    flagged = (cand.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= F.col("m"))
-                   .select("_id").distinct().withColumn("is_label_issue", F.lit(True)))
+                .withColumn("neg_margin", F.col("p_i") - F.element_at("p", F.col("j") + 1))
+                .select("_id", "i", "j", "m", "neg_margin"))
+    vc = cand.groupBy("i", "j", "neg_margin").agg(F.count(F.lit(1)).alias("n"))
+    cum = cumulative_counts(vc, ["i", "j"], "neg_margin", "n").select("i", "j", "neg_margin", "below", "n")
+    within = Window.partitionBy("i", "j", "neg_margin").orderBy("_id")
+    ranked = (cand.join(cum, ["i", "j", "neg_margin"])
+                  .where(F.col("below") < F.col("m"))
+                  .withColumn("_rk", F.when(F.col("below") + F.col("n") <= F.col("m"), F.lit(0))
+                              .otherwise(F.row_number().over(within)))
+                  .where(F.col("below") + F.col("_rk") <= F.col("m")))
+    flagged = ranked.select("_id").distinct().withColumn("is_label_issue", F.lit(True))
     return (rows.join(flagged, "_id", "left")
                 .select(F.col("_id").alias(id_col), F.col("i").alias("label"), F.col("top").alias("predicted"),
                         F.col("p_i").alias("label_quality"),
