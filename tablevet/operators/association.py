@@ -27,11 +27,6 @@ def _pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
 
 
-def _pair_frame(spark, pairs, extra_cols=()):
-    rows = [(k, a, b, *extra) for k, ((a, b), *extra) in enumerate(zip(pairs, *extra_cols))]
-    return spark.createDataFrame(rows, "pair int, column_a string, column_b string")
-
-
 def _present_double(c: str):
     x = col(c).cast("double")
     return F.when(~F.isnan(x), x)

@@ -20,17 +20,13 @@ from tablevet.functions.exprs import col, is_float_type, value_text
 QUANTILE_BUFFER_LIMIT = 1_000_000
 
 
-def columns_frame(spark, names: Sequence[str], extra: dict | None = None) -> DataFrame:
+def columns_frame(spark, names: Sequence[str]) -> DataFrame:
     """A small DataFrame listing column names with their table position (bounded by C)."""
     rows = [(n, i + 1) for i, n in enumerate(names)]
     schema = "column string, col_pos int"
     return spark.createDataFrame(rows, schema)
 
 
-def long_rows(values: dict[str, list], schema: str, spark) -> DataFrame:
-    return spark.createDataFrame(values, schema)
-
-
 def cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Long view (`keep`..., column, value) of the chosen columns, values as text, nulls kept."""
     dtypes = {f.name: f.dataType for f in df.schema.fields}
@@ -52,20 +48,6 @@ def value_counts(df: DataFrame, columns: Sequence[str], keep_nulls: bool = False
     return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def one_row_to_long(agg: DataFrame, specs: list[tuple[dict, str]], schema_cols: list[str]) -> DataFrame:
-    """Turn a one-row wide aggregate into long rows.
-
-    `specs` holds (literal fields, aggregate column name) pairs; every output row carries
-    the literals plus `value` taken from the aggregate column.
-    """
-    structs = []
-    for lits, agg_col in specs:
-        fields = [F.lit(v).alias(k) for k, v in lits.items()]
-        fields.append(F.col(agg_col).alias("value"))
-        structs.append(F.struct(*fields))
-    return agg.select(F.inline(F.array(*structs)))
-
-
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column, n_missing, n_rows) in one pass over the table."""
     columns = list(columns if columns is not None else df.columns)
