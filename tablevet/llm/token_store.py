@@ -17,7 +17,6 @@ whole block with a few array operations.
 
 from __future__ import annotations
 
-import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -39,33 +38,43 @@ END_ID = 0
 BLOCK_IDS = 1 << 18
 BLOCKS_PER_FILE = 64
 TEXT_BYTES_PER_TASK = 48 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 _HEAD = struct.Struct("<4sIQQQ")
-#: A space between two characters that are not white space always starts a new token.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+#: Texts with other white space than single spaces and line ends are encoded whole.
+_SPACES = ("", " ", "\n")
+_MIXED_SPACE = ["  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(words, escaped ids) of an array of unsigned 32-bit ids."""
     escaped = ids[ids >= ESCAPE].astype(np.uint32)
-    values = np.minimum(ids, ESCAPE).astype(np.uint64)
-    n = len(values)
-    step = np.zeros(n, np.int64)
-    chosen = np.zeros(n, np.uint64)
-    for selector in reversed(range(13)):  # the widest slots first; denser ones replace them
+    small = np.minimum(ids, ESCAPE).astype(np.uint16)
+    n = len(small)
+    widest = PACKING.index((4, 15))
+    step, chosen = np.full(n, 4, np.uint8), np.full(n, widest, np.uint8)
+    # Ids that fit a denser selector also fit the ones before it, so ever fewer places are tried.
+    places = None
+    for selector in reversed(range(widest)):
         count, width = PACKING[selector]
-        wide = np.concatenate(([0], np.cumsum(values >> np.uint64(width) != 0)))
-        end = np.minimum(np.arange(n) + count, n)
-        fits = wide[end] == wide[:-1]
+        wide = np.zeros(n + count + 1, np.int32)
+        np.cumsum(small >> width != 0, out=wide[1:n + 1])
+        wide[n + 1:] = wide[n]
+        if places is None:
+            places = np.flatnonzero(wide[count:count + n] == wide[:n])
+        else:
+            places = places[wide[places + count] == wide[places]]
         if width == 0:
-            fits &= end - np.arange(n) == count
-        step[fits], chosen[fits] = count, selector
+            places = places[places + count <= n]
+        if not len(places):
+            break
+        step[places], chosen[places] = count, selector
+    values = small.astype(np.uint64)
     starts, at, steps = [], 0, step.tolist()
     while at < n:
         starts.append(at)
         at += steps[at]
     first = np.array(starts, np.int64)
-    selectors = chosen[first]
+    selectors = chosen[first].astype(np.uint64)
     words = selectors << np.uint64(60)
     padded = np.concatenate((values, np.zeros(240, np.uint64)))
     for selector in np.unique(selectors).tolist():
@@ -133,8 +142,9 @@ def read_blocks(content: bytes) -> Iterator[tuple[list, np.ndarray, np.ndarray]]
 class WordEncoder:
     """Encodes texts word by word with a byte-level BPE tokenizer, remembering common words.
 
-    Such a tokenizer never joins characters across a single space between two words, so the
-    ids of a text are those of its words in a row.
+    Such a tokenizer never joins characters across a single space or line end between two
+    words, so the ids of a text are those of its words in a row.  A word is remembered with
+    what stands before it: its line end, or else a space.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -142,20 +152,33 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        # In this vocabulary a space is written \u0120 and a line end \u010a.
+        self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts_word[[i for token, i in vocabulary.items() if token[0] in "\u0120\u010a"]] = True
         self.known: dict[str, bytes] = {}
 
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode new words in one go; the tokens that hold the space or line end part them."""
+        ids = self.ids("".join([w if w[0] == "\n" else " " + w for w in new]))
+        first = np.flatnonzero(self.starts_word[ids]).tolist()
+        data = ids.tobytes()
+        self.known.update(zip(new, [data[4 * i:4 * j] for i, j in zip(first, [*first[1:], len(ids)])], strict=True))
+
     def __call__(self, text: str) -> np.ndarray:
-        words = _CUT.split(text)
-        words[1:] = [" " + w for w in words[1:]]
-        known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
+        if text[:1] in _SPACES or text[-1:] in _SPACES or any(x in text for x in _MIXED_SPACE):
+            return self.ids(text)
+        words = text.replace("\n", " \n").split(" ")
+        first = self.ids(words.pop(0)).tobytes()
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = set(words).difference(self.known)
         if new:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[w] = np.array(e.ids, np.uint32).tobytes()
-        return np.frombuffer(b"".join([known[w] for w in words]), np.uint32)
+            self._learn(list(new))
+        return np.frombuffer(first + b"".join(map(self.known.__getitem__, words)), np.uint32)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
