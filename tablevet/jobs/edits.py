@@ -9,7 +9,7 @@ from tablevet.jobs.common import dataset_tables, load, load_raw
 from tablevet.jobs.repairs import issue_rows_credit
 from tablevet.operators import edits, repair
 from tablevet.plans.edit_log import replay
-from tablevet.session import run_dir
+from tablevet.session import job_dir, run_dir, table_path
 
 
 def quarantine_invalid_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,10 +46,14 @@ def review_rows_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.join(flagged.distinct(), "application_id", "left_semi")
 
 
-def replay_edit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_edit_log(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Apply the census edits as an upsert into a stored current table, committing in
-    edit_seq batches so a stopped run resumes after the last committed batch."""
+    edit_seq batches so a stopped run resumes after the last committed batch.
+
+    The state lives in `state_dir`, by default a folder named after the two input tables.
+    """
     table = load(spark, tables_dir, "census_records")
     log = load_raw(spark, tables_dir, "cell_edits").where(F.col("dataset") == "census_records")
-    state = run_dir(spark, "census-edit-replay")
-    return replay(table, "record_id", log, state, dataset="census_records", batches=4)
+    state_dir = state_dir or job_dir(spark, "census-edit-replay", *(
+        table_path(tables_dir, t) for t in ("census_records", "cell_edits")))
+    return replay(table, "record_id", log, state_dir, dataset="census_records", batches=4)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,30 +13,34 @@ from tablevet.jobs.common import DATASETS, choices_for, dataset_tables, load, lo
 from tablevet.operators import encoding
 from tablevet.operators.inference import infer_feature_types, latest_choices, rejected_choices
 from tablevet.operators.stats import string_columns
-from tablevet.session import run_dir
+from tablevet.session import job_dir
+from tablevet.streaming import state
 
 
 def assign_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored census row once with a stable `_row_id` (file and position based),
     checkpointed so the ids do not change between actions."""
-    from tablevet.functions.exprs import nan_to_null
     from tablevet.sources.tables import with_row_id
-    return nan_to_null(with_row_id(load_raw(spark, tables_dir, "census_records")))
+    return with_row_id(load_raw(spark, tables_dir, "census_records"))
 
 
 def merge_column_type_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the type log into the current type table: latest choice per existing column.
 
-    Rows naming unknown columns are written to a quarantine folder; the merged table is
-    written as the new current table and read back.
+    The current table is kept in the shared folder, one per folder of tables; each call
+    merges the log into its newest version and commits the next.  Rows naming unknown
+    columns go to a quarantine table beside it.
     """
     tables = dataset_tables(spark, tables_dir)
     log = load_raw(spark, tables_dir, "column_types")
-    out = run_dir(spark, "column-types")
-    rejected_choices(log, tables).write.parquet(f"{out}/quarantine")
-    merged = latest_choices(log, tables)
-    merged.write.parquet(f"{out}/current")
-    return spark.read.parquet(f"{out}/current")
+    out = job_dir(spark, f"column-types-{hashlib.sha256(tables_dir.encode()).hexdigest()[:12]}")
+    versions = state.committed_versions(spark, f"{out}/current")
+    following = versions[-1][0] + 1 if versions else 0
+    state.commit(rejected_choices(log, tables), f"{out}/quarantine", following)
+    current = state.latest(spark, f"{out}/current")
+    merged = latest_choices(log if current is None else log.unionByName(current, allowMissingColumns=True), tables)
+    state.commit(merged, f"{out}/current", following)
+    return state.latest(spark, f"{out}/current")
 
 
 def infer_feature_types_all(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Resumable replay of an edit log into a stored current table.
 
-The current table lives in versions named after the last edit_seq they contain
-(`versions/upto=<seq>`).  A version counts once Spark's commit marker (`_SUCCESS`) is
-written, so the newest committed version is the checkpoint: a stopped run resumes
-from it and applies only later edits, and a rerun with the same log changes nothing.
+The current table lives in versions numbered by the last edit_seq they contain.  A version
+counts once Spark's commit marker is written, and every attempt to write one has its own
+folder, so the newest committed version is the checkpoint: a stopped run resumes from it and
+applies only later edits, and a rerun with the same log changes nothing.
 """
 
 from __future__ import annotations
@@ -12,21 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablevet.operators import edits
-
-
-def _committed_versions(spark, state_dir: str) -> list[int]:
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/versions")
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+from tablevet.streaming import state
 
 
 def batch_bounds(log: DataFrame, batches: int) -> list[int]:
@@ -51,13 +37,14 @@ def replay(table: DataFrame, id_col: str, log: DataFrame, state_dir: str, datase
     """
     spark = table.sparkSession
     validated = edits.validate_edits(log, {dataset: table}).persist()
-    done = _committed_versions(spark, state_dir)
-    if not done:
-        edits.quarantine(validated).write.mode("ignore").parquet(f"{state_dir}/quarantine")
+    versions = f"{state_dir}/versions"
+    done = [seq for seq, _ in state.committed_versions(spark, versions)]
+    if not state.committed_versions(spark, f"{state_dir}/quarantine"):
+        state.commit(edits.quarantine(validated), f"{state_dir}/quarantine", 0)
     valid = validated.where(F.col("reason").isNull())
     bounds = batch_bounds(valid, batches)
     last = done[-1] if done else None
-    current = spark.read.parquet(f"{state_dir}/versions/upto={last}") if last is not None else table
+    current = state.latest(spark, versions) if last is not None else table
     applied = 0
     for upto in bounds:
         if last is not None and upto <= last:
@@ -67,9 +54,8 @@ def replay(table: DataFrame, id_col: str, log: DataFrame, state_dir: str, datase
         if lo is not None:
             chunk = chunk.where(F.col("edit_seq") > lo)
         nxt = edits.apply_edits(current, id_col, chunk)
-        path = f"{state_dir}/versions/upto={upto}"
-        nxt.write.parquet(path)
-        current = spark.read.parquet(path)
+        state.commit(nxt, versions, upto)
+        current = state.latest(spark, versions)
         last = upto
         applied += 1
         if stop_after is not None and applied >= stop_after:

@@ -7,6 +7,7 @@ library create a private scratch folder and register it as the checkpoint folder
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -23,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tablevet-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
@@ -33,6 +36,21 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, name: str, *inputs: str) -> str:
+    """The folder in which a resumable job keeps its state, the same on every call.
+
+    It is named after the job and the files it reads (`inputs`, by path, size and time), so
+    a job continues where it stopped, and changed input starts anew.
+    """
+    from pyspark.sql import functions as F
+
+    marks = []
+    for path in inputs:
+        files = spark.read.format("binaryFile").load(path).select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+        marks.append((path, str(files.agg(F.sum(F.col("h").cast("decimal(38,0)"))).first()[0])))
+    return f"{shared_dir(spark)}/{name}-{hashlib.sha256(repr(marks).encode()).hexdigest()[:16]}"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

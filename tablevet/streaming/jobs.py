@@ -32,8 +32,10 @@ def _source(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _event_time(df: DataFrame, column: str) -> DataFrame:
-    """Watermarks need a TIMESTAMP; local (no time zone) times are read in the session zone."""
-    return df.withColumn(f"_{column}_ts", col(column).cast("timestamp"))
+    """Watermarks need a TIMESTAMP; local (no time zone) times count as UTC in any session zone."""
+    c = col(column)
+    seconds = F.unix_date(c.cast("date")).cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+    return df.withColumn(f"_{column}_ts", F.timestamp_seconds(seconds))
 
 
 def dedup_stream(spark: SparkSession, source_path: str, out_dir: str, watermark: str = "60 days") -> str:
@@ -83,7 +85,7 @@ def daily_quality_stream(spark: SparkSession, source_path: str, out_dir: str, wa
 
     def merger(root, cols):
         def merge(batch: DataFrame, batch_id: int) -> None:
-            upd = batch.select(F.col("w.start").cast("timestamp_ntz").alias("day"), *cols)
+            upd = batch.select(F.date_from_unix_date((F.unix_seconds("w.start") / 86400).cast("int")).cast("timestamp_ntz").alias("day"), *cols)
             prev = state.latest(spark, root, before=batch_id)
             merged = upd if prev is None else prev.join(upd.select("day"), "day", "left_anti").unionByName(upd)
             state.commit(merged, root, batch_id)
