@@ -45,10 +45,12 @@ def validate_edits(edits: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     needs_row = F.col("action").isin("set_cell", "delete_row")
     needs_col = F.col("action").isin("set_cell", "drop_column")
     v = F.col("new_value")
-    bad = ((F.col("action") == "set_cell") & v.isNotNull() & (
-        ((F.col("col_type") == "bigint") & ~v.rlike(INTEGER_PATTERN))
-        | ((F.col("col_type") == "int") & ~v.rlike(INTEGER_PATTERN))
-        | ((F.col("col_type") == "double") & ~v.rlike(NUMBER_PATTERN))))
+    misfit = (F.col("col_type").isin("bigint", "int") & ~v.rlike(INTEGER_PATTERN)
+              | (F.col("col_type") == "double") & ~v.rlike(NUMBER_PATTERN))
+    # A value fits only if it survives the cast: numbers in range, dates that exist.
+    for kind in {f.dataType.simpleString(): f.dataType for df in tables.values() for f in df.schema.fields}.values():
+        misfit = misfit | (F.col("col_type") == kind.simpleString()) & _typed(v, kind).isNull()
+    bad = (F.col("action") == "set_cell") & v.isNotNull() & misfit
     reason = (F.when(needs_row & F.col("_row_ok").isNull(), F.lit("unknown_row"))
                .when(needs_col & F.col("col_type").isNull(), F.lit("unknown_column"))
                .when(bad, F.lit("bad_value")))

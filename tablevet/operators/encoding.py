@@ -82,10 +82,16 @@ def encode_one_hot(df: DataFrame, columns: Sequence[str], target: str | None = N
 
     At most `max_categories` outputs per feature: the most frequent levels (ties by
     value) and one pooled column for the rest.  Levels are chosen from value counts with
-    a bounded per-column top-k; the projection itself needs no shuffle.
+    a bounded per-column top-k; the projection itself needs no shuffle.  Columns that mix
+    numbers and text are left out, as their levels have no common meaning.  Column names are
+    unique regardless of case: of levels that differ only in case, later ones get a number.
     """
+    from tablevet.operators.integrity import mixed_types
     from tablevet.operators.stats import value_counts
     columns = [c for c in columns if c != target]
+    mixed = {r["column"] for r in mixed_types(df, columns).where("is_mixed").select("column").collect()}
+    df = df.drop(*mixed)
+    columns = [c for c in columns if c not in mixed]
     keep = [c for c in df.columns if c not in columns and c != target]
     if not columns:
         return df
@@ -98,6 +104,15 @@ def encode_one_hot(df: DataFrame, columns: Sequence[str], target: str | None = N
     for r in sorted(top, key=lambda r: (r["column"], r["_rk"])):
         chosen[r["column"]].append((r["_rk"], r["value"]))
     exprs = [col(c) for c in keep]
+    taken = {c.lower() for c in keep} | ({target.lower()} if target is not None else set())
+
+    def unique(name: str) -> str:
+        out, number = name, 2
+        while out.lower() in taken:
+            out, number = f"{name}_{number}", number + 1
+        taken.add(out.lower())
+        return out
+
     for c in columns:
         levels = [v for _, v in sorted(chosen[c])]
         needs_pool = n_levels.get(c, 0) > max_categories
@@ -105,9 +120,9 @@ def encode_one_hot(df: DataFrame, columns: Sequence[str], target: str | None = N
             levels = levels[:limit]
         x = col(c).cast("string")
         for v in levels:
-            exprs.append(F.when(x == F.lit(v), 1).otherwise(0).alias(f"{c}_{v}"))
+            exprs.append(F.when(x == F.lit(v), 1).otherwise(0).alias(unique(f"{c}_{v}")))
         if needs_pool:
-            exprs.append(F.when(x.isNotNull() & ~x.isin(levels), 1).otherwise(0).alias(f"{c}_{pooled}"))
+            exprs.append(F.when(x.isNotNull() & ~x.isin(levels), 1).otherwise(0).alias(unique(f"{c}_{pooled}")))
     if target is not None:
         exprs.append(col(target))
     return df.select(*exprs)
