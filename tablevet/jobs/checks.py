@@ -197,3 +197,19 @@ def approx_outlier_scores_census(spark: SparkSession, tables_dir: str) -> DataFr
     num, cat = assessment_features(ds, mixed)
     scores = outliers.outlier_scores(numbered, "_row_id", num, cat, anchors=10_000)
     return numbered.select("_row_id", "record_id").join(scores, "_row_id")
+
+
+def label_conflict_groups_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Census rows with equal answers but different incomes: one row per group and income,
+    to review before correcting labels.
+
+    Rows are first counted per answers and income, so a group has one entry per label.
+    """
+    df = load(spark, tables_dir, "census_records").where("income is not null")
+    answers = [c for c in df.columns if c not in ("record_id", "loaded_at", "income")]
+    by_label = df.groupBy(*answers, "income").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("record_id").alias("n_records"), F.min("record_id").alias("first"))
+    groups = by_label.groupBy(*answers).agg(
+        F.min("first").alias("first_record_id"), F.sum("n_rows").alias("group_rows"),
+        F.collect_list(F.struct("income", "n_rows", "n_records")).alias("incomes")).where("size(incomes) > 1")
+    return groups.select("first_record_id", F.inline("incomes"), "group_rows", *answers)
