@@ -187,16 +187,25 @@ def outlier_rows_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outliers.outlier_rows(df, scores, "visit_id", 0.8)
 
 
+def census_outlier_features(ds: Dataset) -> tuple[list[str], list[str]]:
+    """Numeric and categorical census features that the outlier check compares."""
+    mixed = {r["column"] for r in integrity.mixed_types(ds.df).where("is_mixed").collect()}
+    return assessment_features(ds, mixed)
+
+
+def outlier_rows_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Census rows whose outlier probability exceeds 0.8, with their stored values."""
+    rows = outliers.number_rows(load_raw(spark, tables_dir, "census_records"), "record_id")
+    scores = outliers.outlier_scores(rows, "_row_id", *census_outlier_features(census(spark, tables_dir)))
+    return outliers.outlier_rows(rows, scores, "_row_id", 0.8).drop("_row_id")
+
+
 def approx_outlier_scores_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outlier probability of every census row, neighbours among 10,000 anchor rows."""
-    from tablevet.sources.tables import with_row_id
-    from tablevet.functions.exprs import nan_to_null
-    ds = census(spark, tables_dir)
-    numbered = nan_to_null(with_row_id(load_raw(spark, tables_dir, "census_records")))
-    mixed = {r["column"] for r in integrity.mixed_types(ds.df).where("is_mixed").collect()}
-    num, cat = assessment_features(ds, mixed)
-    scores = outliers.outlier_scores(numbered, "_row_id", num, cat, anchors=10_000)
-    return numbered.select("_row_id", "record_id").join(scores, "_row_id")
+    rows = outliers.number_rows(load(spark, tables_dir, "census_records"), "record_id")
+    features = census_outlier_features(census(spark, tables_dir))
+    scores = outliers.approx_outlier_scores(rows, "_row_id", *features, anchors=10_000)
+    return rows.select("_row_id", "record_id").join(scores, "_row_id")
 
 
 def label_conflict_groups_census(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,16 +1,13 @@
 """Row outliers (check 14): Local Outlier Probabilities over Gower distance.
 
-Neighbours are searched with Arrow batches in NumPy: every row of the table streams
-past a reference set that is broadcast in bounded chunks.  The reference set is either
-every row (exact) or a bounded set of hash-chosen anchor rows.  The remaining steps are
-joins and aggregates.
+`outlier_scores` finds the neighbours of every row among all rows (see `neighbours`);
+`approx_outlier_scores` searches a bounded sample that every executor holds.  The
+remaining steps are joins and aggregates.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-import time
 from collections.abc import Sequence
 
 import numpy as np
@@ -21,12 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablevet.functions.exprs import col, seeded_hash
+from tablevet.operators.neighbours import nearest_rows
 from tablevet.session import ship_package
 
-log = logging.getLogger(__name__)
-
-# Rows of the reference set broadcast at a time (each chunk is one pass over the table).
-REFERENCE_CHUNK_ROWS = 50_000
 # Distance cells computed at once inside a task (rows × reference rows).
 BLOCK_CELLS = 250_000
 
@@ -190,23 +184,6 @@ def _blocks(batches, ref, inv_range, n_num, n_cat, dtype=np.float64):
             yield bid, _gower(x[s:s + step], c[s:s + step], cm[s:s + step], rx, rc, rcm, inv_range, dtype)
 
 
-def _knn_batches(batches, ref, inv_range, k, n_num, n_cat, dtype=np.float64):
-    """(id, neighbour ids, neighbour distances) per row against one reference chunk."""
-    rid = ref[0]
-    out_ids, out_nb, out_d = [], [], []
-    for bid, d in _blocks(batches, ref, inv_range, n_num, n_cat, dtype):
-        sel, dd = _neighbours(d, bid, rid, k)
-        for i in range(len(bid)):
-            ok = np.isfinite(dd[i])
-            out_ids.append(int(bid[i]))
-            out_nb.append(rid[sel[i][ok]].tolist())
-            out_d.append(dd[i][ok].astype(np.float64).tolist())
-    yield pa.RecordBatch.from_pydict(
-        {"_id": pa.array(out_ids, pa.int64()),
-         "nb": pa.array(out_nb, pa.list_(pa.int64())),
-         "nd": pa.array(out_d, pa.list_(pa.float64()))})
-
-
 def _pdist_batches(batches, ref, inv_range, k, n_num, n_cat, lam, ref_pdist=None, dtype=np.float64):
     """(id, pdist, mean neighbour pdist) per row: pdist = λ·sqrt(mean d²) over the k
     nearest reference rows; the neighbour mean needs the reference rows' own pdist."""
@@ -241,112 +218,82 @@ erf_udf = F.pandas_udf(_erf, T.DoubleType())
 
 
 def outlier_scores(df: DataFrame, id_col: str, numeric: Sequence[str], categorical: Sequence[str] = (),
-                   anchors: int | None = None, k: int | None = None, extent: float = 3.0,
-                   seed: int = 42) -> DataFrame:
+                   k: int | None = None, extent: float = 3.0, cell_rows: int | None = None) -> DataFrame:
     """(id, score): Local Outlier Probability of every row over the given features.
 
-    anchors=None searches neighbours among all rows (exact); an integer bounds the
-    reference set to that many rows with the smallest seeded hash, which is exact while
-    the table has no more rows than that.  k defaults to `neighbour_count(N)`.
+    Neighbours are searched among all rows.  k defaults to `neighbour_count(N)`; `cell_rows`
+    sets the rows that one task owns.  Ids are distinct integers and decide ties.
+    """
+    n_rows = df.count()
+    if n_rows < 2:
+        return df.sparkSession.createDataFrame([], f"`{id_col}` bigint, score double")
+    k = max(1, min(k or neighbour_count(n_rows), n_rows - 1))
+    found = nearest_rows(df, id_col, numeric, categorical, k, n_rows, cell_rows)
+    spread = found.select("_id", (F.lit(float(extent)) * F.col("spread")).alias("pdist"))
+    around = (found.select("_id", F.explode("nearest").alias("near"))
+              .join(spread.select(F.col("_id").alias("near"), F.col("pdist").alias("of_near")), "near")
+              .groupBy("_id").agg(F.avg("of_near").alias("mpj")))
+    return _probabilities(spread.join(around, "_id"), id_col, float(extent))
+
+
+def number_rows(df: DataFrame, order_col: str) -> DataFrame:
+    """`df` with distinct integers `_row_id` that ascend with `order_col`, for tables whose ids repeat.
+
+    The numbers are stored in the checkpoint folder, so that every use sees the same ones.
+    """
+    placed = df.repartitionByRange(col(order_col)).sortWithinPartitions(col(order_col))
+    return placed.withColumn("_row_id", F.monotonically_increasing_id()).checkpoint()
+
+
+def _probabilities(spreads: DataFrame, id_col: str, lam: float) -> DataFrame:
+    """Scores from each row's own spread (pdist) and its neighbours' mean (mpj)."""
+    plof = spreads.select(
+        "_id", F.when(F.col("mpj") > 0, F.col("pdist") / F.col("mpj") - 1).otherwise(0.0).alias("plof")).checkpoint()
+    mean = plof.agg(F.avg(F.col("plof") * F.col("plof"))).first()[0] or 0.0
+    scale = lam * math.sqrt(mean)
+    score = F.greatest(F.lit(0.0), erf_udf(F.col("plof") / F.lit(scale * math.sqrt(2.0)))) if scale > 0 else F.lit(0.0)
+    return plof.select(F.col("_id").alias(id_col), score.alias("score"))
+
+
+def approx_outlier_scores(df: DataFrame, id_col: str, numeric: Sequence[str], categorical: Sequence[str] = (),
+                          anchors: int = 10_000, extent: float = 3.0, seed: int = 42) -> DataFrame:
+    """(id, score) like `outlier_scores`, with neighbours searched among a sample of the rows.
+
+    The sample has the `anchors` rows with the smallest seeded hash; each executor gets a copy.
     """
     spark = df.sparkSession
     ship_package(spark)
     numeric, categorical = list(numeric), list(categorical)
-    enc = _encode(df, id_col, numeric, categorical).persist()
-    try:
-        n_rows = enc.count()
-        if n_rows < 2:
-            return spark.createDataFrame([], f"`{id_col}` bigint, score double")
-        # Feature ranges over all rows: bounded by the feature count.
-        if numeric:
-            rng = df.agg(*[(F.max(F.when(~F.isnan(col(c).cast("double")), col(c).cast("double")))
-                            - F.min(F.when(~F.isnan(col(c).cast("double")), col(c).cast("double")))).alias(f"r{i}")
-                           for i, c in enumerate(numeric)]).collect()[0]
-            inv = np.array([(1.0 / rng[f"r{i}"]) if rng[f"r{i}"] not in (None, 0) and np.isfinite(rng[f"r{i}"])
-                            else 0.0 for i in range(len(numeric))])
-        else:
-            inv = np.zeros(0)
-        # Spread the rows over enough tasks for the distance work (input files may be a
-        # single row group).
-        tasks = max(4 * spark.sparkContext.defaultParallelism, math.ceil(n_rows / 20_000))
-        enc = enc.repartition(tasks).persist()
-        ref_src = enc
-        if anchors is not None and n_rows > anchors:
-            ref_src = (enc.withColumn("_h", seeded_hash(F.col("_id"), seed))
-                          .orderBy("_h", "_id").limit(anchors).drop("_h"))
-        n_ref = min(n_rows, anchors) if anchors is not None else n_rows
-        if k is None:
-            k = neighbour_count(n_rows, cap=n_ref if anchors is not None else 10_000)
-        k = max(1, min(k, n_ref - 1))
-        n_chunks = max(1, math.ceil(n_ref / REFERENCE_CHUNK_ROWS))
-        lam = float(extent)
-        # Exact while every row is a reference row; with anchors the search is an
-        # approximation anyway, and single precision halves its memory traffic.
-        dtype = np.float64 if n_ref >= n_rows else np.float32
-        nn, nc = len(numeric), len(categorical)
-        if n_chunks == 1:
-            # Pass 1: the reference rows' own pdist (bounded by the reference size);
-            # pass 2: every row's pdist and the mean pdist of its neighbours.
-            ref = _to_numpy(ref_src.toArrow(), nn, nc)
-            bref = spark.sparkContext.broadcast(ref)
-            pschema = "_id bigint, pdist double, mpj double"
-
-            def first(batches, bref=bref):
-                yield from _pdist_batches(batches, bref.value, inv, k, nn, nc, lam, None, dtype)
-
-            t0 = time.time()
-            ref_rows = ref_src.repartition(tasks).mapInArrow(first, pschema).select("_id", "pdist").collect()
-            log.info("reference pdist of %d rows in %.2f s", len(ref_rows), time.time() - t0)
-            lookup = {r["_id"]: r["pdist"] for r in ref_rows}
-            ref_pdist = np.array([lookup[i] for i in ref[0].tolist()], dtype=float)
-            bpd = spark.sparkContext.broadcast(ref_pdist)
-
-            def second(batches, bref=bref, bpd=bpd):
-                yield from _pdist_batches(batches, bref.value, inv, k, nn, nc, lam, bpd.value, dtype)
-
-            pd_tbl = enc.mapInArrow(second, pschema)
-            mean_nb = pd_tbl.select("_id", "mpj")
-            pd_tbl = pd_tbl.select("_id", "pdist")
-        else:
-            schema = T.StructType([T.StructField("_id", T.LongType()),
-                                   T.StructField("nb", T.ArrayType(T.LongType())),
-                                   T.StructField("nd", T.ArrayType(T.DoubleType()))])
-            parts = []
-            for ch in range(n_chunks):
-                chunk = ref_src.where(F.pmod(F.xxhash64("_id"), F.lit(n_chunks)) == ch)
-                bref = spark.sparkContext.broadcast(_to_numpy(chunk.toArrow(), nn, nc))
-
-                def run(batches, bref=bref):
-                    yield from _knn_batches(batches, bref.value, inv, k, nn, nc, dtype)
-
-                parts.append(enc.mapInArrow(run, schema))
-            merged = parts[0]
-            for p in parts[1:]:
-                merged = merged.unionByName(p)
-            # Per row, at most k candidates per chunk: a bounded list to reduce.
-            exploded = merged.select("_id", F.inline(F.arrays_zip(F.col("nd").alias("d"), F.col("nb").alias("j"))))
-            cand = (exploded.groupBy("_id")
-                    .agg(F.slice(F.array_sort(F.collect_list(F.struct("d", "j"))), 1, k).alias("s"))
-                    .select("_id", F.col("s.j").alias("nb"), F.col("s.d").alias("nd"))).persist()
-            pd_tbl = cand.select("_id", (F.lit(lam) * F.sqrt(F.aggregate("nd", F.lit(0.0), lambda a, d: a + d * d)
-                                                             / F.size("nd"))).alias("pdist"))
-            nbr = cand.select("_id", F.explode("nb").alias("j"))
-            ref_pd = pd_tbl.select(F.col("_id").alias("j"), F.col("pdist").alias("pj"))
-            mean_nb = nbr.join(ref_pd, "j").groupBy("_id").agg(F.avg("pj").alias("mpj"))
-        plof = (pd_tbl.join(mean_nb, "_id")
-                .select("_id", F.when(F.col("mpj") > 0, F.col("pdist") / F.col("mpj") - 1).otherwise(0.0).alias("plof"))
-                .persist())
-        t0 = time.time()
-        nplof = plof.agg(F.avg(F.col("plof") * F.col("plof")).alias("m")).collect()[0]["m"] or 0.0
-        log.info("pdist and PLOF of %d rows in %.2f s", n_rows, time.time() - t0)
-        nplof = lam * math.sqrt(nplof)
-        if nplof > 0:
-            score = F.greatest(F.lit(0.0), erf_udf(F.col("plof") / F.lit(nplof * math.sqrt(2.0))))
-        else:
-            score = F.lit(0.0)
-        return plof.select(F.col("_id").alias(id_col), score.alias("score"))
-    finally:
-        enc.unpersist()
+    n_rows = df.count()
+    if n_rows < 2:
+        return spark.createDataFrame([], f"`{id_col}` bigint, score double")
+    number = lambda c: F.when(~F.isnan(col(c).cast("double")), col(c).cast("double"))
+    inv = np.zeros(len(numeric))
+    if numeric:
+        ranges = df.agg(*[F.max(number(c)) - F.min(number(c)) for c in numeric]).first()
+        inv = np.array([1.0 / r if r and np.isfinite(r) else 0.0 for r in ranges])
+    # Spread the rows over enough tasks for the distance work (input files may be a single row group).
+    tasks = max(4 * spark.sparkContext.defaultParallelism, math.ceil(n_rows / 20_000))
+    enc = _encode(df, id_col, numeric, categorical).repartition(tasks)
+    sample = enc.withColumn("_h", seeded_hash(F.col("_id"), seed)).orderBy("_h", "_id").limit(anchors).drop("_h")
+    n_ref = min(n_rows, anchors)
+    k = max(1, min(neighbour_count(n_rows, cap=n_ref), n_ref - 1))
+    nn, nc, lam = len(numeric), len(categorical), float(extent)
+    dtype = np.float64 if n_ref >= n_rows else np.float32
+    ref = _to_numpy(sample.toArrow(), nn, nc)
+    bref = spark.sparkContext.broadcast(ref)
+    schema = "_id bigint, pdist double, mpj double"
+
+    def of_sample(batches):
+        yield from _pdist_batches(batches, bref.value, inv, k, nn, nc, lam, None, dtype)
+
+    known = {r["_id"]: r["pdist"] for r in sample.repartition(tasks).mapInArrow(of_sample, schema).collect()}
+    spreads = spark.sparkContext.broadcast(np.array([known[i] for i in ref[0].tolist()], dtype=float))
+
+    def of_all(batches):
+        yield from _pdist_batches(batches, bref.value, inv, k, nn, nc, lam, spreads.value, dtype)
+
+    return _probabilities(enc.mapInArrow(of_all, schema), id_col, lam)
 
 
 def outlier_rows(df: DataFrame, scores: DataFrame, id_col: str, threshold: float | None = 0.8) -> DataFrame:

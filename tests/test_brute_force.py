@@ -78,10 +78,38 @@ def test_outlier_scores_with_categories_and_anchor_equivalence(spark):
     want = lop_brute([(a, c, d) for _, a, c, d in rows], [i for i, *_ in rows], k)
     for (i, *_), w in zip(rows, want):
         assert exact[i] == pytest.approx(w, abs=1e-9)
-    anchored = {r["id"]: r["score"] for r in outliers.outlier_scores(df, "id", ["a"], ["c", "d"], anchors=1000).collect()}
+    anchored = {r["id"]: r["score"] for r in outliers.approx_outlier_scores(df, "id", ["a"], ["c", "d"], anchors=1000).collect()}
     assert exact == pytest.approx(anchored)
 
 
+def test_nearest_rows_across_cells_and_blocks(spark, monkeypatch):
+    """Several cells and blocks, with gaps, ties, repeated rows, rows without any value and infinite numbers."""
+    from tablevet.operators import neighbours
+
+    rng = random.Random(5)
+    rows = [(i, rng.choice([None, rng.random(), rng.random(), 0.5]), rng.choice([1.0, 2.0, 9.0, math.inf, math.nan]),
+             rng.choice(["x", "y", "z", None]), rng.choice(["p", "q"]) if i % 9 else None) for i in range(3000)]
+    rows += [(3000 + i, *rows[7][1:]) for i in range(300)] + [(4000 + i, None, None, None, None) for i in range(5)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c string, d string")
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 200)
+    found = {r["_id"]: r for r in neighbours.nearest_rows(df, "id", ["a", "b"], ["c", "d"], 20, len(rows), 500).collect()}
+    assert len(found) == len(rows)
+    reach = max(r[1] for r in rows if r[1] is not None) - min(r[1] for r in rows if r[1] is not None)
+
+    def distance(p, q):
+        parts = []
+        for a, b, size in ((p[1], q[1], reach), (p[2], q[2], 8.0)):
+            if a is not None and b is not None and not math.isnan(a) and not math.isnan(b):
+                parts.append(0 if a == b else 1 if math.isinf(a) or math.isinf(b) else abs(a - b) / size)
+        parts += [float(a != b) for a, b in zip(p[3:], q[3:]) if a is not None and b is not None]
+        return sum(parts) / len(parts) if parts else 1.0
+
+    for p in rows[::97] + rows[-3:]:
+        best = sorted((round(distance(p, q), 9), q[0]) for q in rows if q[0] != p[0])[:20]
+        assert list(found[p[0]]["nearest"]) == [i for _, i in best]
+        assert found[p[0]]["spread"] == pytest.approx(math.sqrt(sum(d * d for d, _ in best) / 20), abs=1e-8)
+
+
 def predictive_power_brute(rows, folds_of, k_bins=None):
     """One-feature rule on the other folds, class-weighted F1 vs. the better baseline."""
     labels_ = sorted({y for _, y in rows})
