@@ -6,8 +6,9 @@ to one rare name, the name reveals it.  How strongly a term t reveals an entity
 
     log2(N n(e,t) / (n(e) n(t))) / log2(N / n(e))
 
-the information that t gives about e as a share of all the information in e, with counts of
-documents and, for pairs, of different contexts, so that copies of one text count once.
+the information that t gives about e as a share of all the information in e.  All counts are
+of different texts, so copies count once; texts that share the context of an entity, such as a
+common footer, count as often as there are different contexts.
 Terms above one threshold are generalised, above a higher one removed.
 """
 
@@ -33,7 +34,7 @@ CONTEXT = 80
 #: Different contexts in which a term must accompany an entity before it counts.
 MIN_CONTEXTS = 2
 GENERALISE, REMOVE = 0.7, 0.9
-#: Terms up to which each executor gets a copy of the list.
+#: Terms or repeated texts up to which each executor gets a copy of the list.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -113,19 +114,35 @@ def _contexts(rows: DataFrame) -> DataFrame:
     return terms.where(~F.exists("entities", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))).drop("entities")
 
 
-def revealing_terms(docs: DataFrame, contexts: DataFrame, mentions: DataFrame) -> DataFrame:
-    """(entity, term, disclosure) of the pairs that occur together in several contexts."""
-    pairs = (contexts.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_pair"))
-             .where(F.col("n_pair") >= MIN_CONTEXTS))
-    pairs = stored(pairs, "pii-pairs")
-    terms = pairs.select("term").distinct()
-    if terms.count() <= BROADCAST_ROWS:
-        terms = F.broadcast(terms)
-    held = docs.select(F.explode(F.array_distinct(F.split(F.lower(text_or_empty()), r"[^\p{L}\p{N}]++"))).alias("term"))
-    of_term = held.join(terms, "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    total = float(max(2, docs.count()))
-    share = F.expr(f"log2({total} * n_pair / (n_entity * greatest(n_term, n_pair))) / log2({total} / least(n_entity, {total / 2}))")
-    return pairs.join(of_term, "term").join(mentions, "entity").select("entity", "term", share.alias("disclosure"))
+def _small(rows: DataFrame) -> DataFrame:
+    """`rows`, copied to each executor if they are few enough."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def revealing_terms(docs: DataFrame, contexts: DataFrame, copies: DataFrame) -> DataFrame:
+    """(entity, term, disclosure) of the pairs that occur together in several contexts.
+
+    `copies` has one row per distinct text, with the number of its copies.
+    """
+    texts, once = F.count_distinct("text_hash"), F.least(F.count_distinct("context"), F.count_distinct("text_hash"))
+    pairs = stored(contexts.groupBy("entity", "term").agg(
+        F.count_distinct("context").alias("contexts"), texts.alias("texts"), once.alias("n_pair")), "pii-pairs")
+    close = pairs.where(F.col("contexts") >= MIN_CONTEXTS)
+    terms = _small(close.select("term").distinct())
+    of_entity = contexts.groupBy("entity").agg(once.alias("n_entity"))
+    # Texts in which the term stands by some entity, and the same with shared contexts counted once.
+    beside = contexts.join(terms, "term").groupBy("term").agg(texts.alias("texts_beside"))
+    beside = beside.join(pairs.groupBy("term").agg(F.sum("n_pair").alias("n_beside")), "term")
+    held = docs.join(_small(copies.where("copies > 1")), "text_hash", "left").select(
+        F.coalesce(1 / F.col("copies"), F.lit(1.0)).alias("part"),
+        F.explode(F.array_distinct(F.split(F.lower(text_or_empty()), r"[^\p{L}\p{N}]++"))).alias("term"))
+    of_term = held.join(terms, "term").groupBy("term").agg(F.round(F.sum("part")).alias("texts_held"))
+    total = float(max(2, copies.count()))
+    n_term = "(n_pair + least(n_beside - n_pair, texts_beside - texts) + greatest(texts_held - texts_beside, 0))"
+    # The formula above, written so that a term found only by its entity gets 1 however common both are.
+    share = F.expr(f"1 - log2({n_term} / n_pair) / greatest(log2({total} / n_entity), 1e-9)")
+    return (close.join(of_term.join(beside, "term"), "term").join(of_entity, "entity")
+            .select("entity", "term", share.alias("disclosure")))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -140,10 +157,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = stored(rows.select("doc_id", "text_hash", "entities", F.when(F.size("entities") > 0, F.col("text")).alias("text")), "pii-entities")
     having = found.where("size(entities) > 0")
     contexts = stored(_contexts(having), "pii-contexts")
-    mentions = (having.select("doc_id", "text_hash", F.explode("entities").alias("e"))
-                .select("doc_id", "text_hash", F.concat(F.col("e.kind"), F.lit(":"), F.lower("e.value")).alias("entity"))
-                .distinct().groupBy("entity").agg(F.count("*").alias("n_entity")))
-    telling = revealing_terms(texts, contexts, mentions).where(F.col("disclosure") >= GENERALISE)
+    copies = found.groupBy("text_hash").agg(F.count("*").alias("copies"))
+    telling = revealing_terms(texts, contexts, copies).where(F.col("disclosure") >= GENERALISE)
     terms = (contexts.join(telling, ["entity", "term"]).groupBy("doc_id", "text_hash", "start", "end", "term")
              .agg(F.max("disclosure").alias("disclosure")).groupBy("doc_id", "text_hash")
              .agg(F.array_sort(F.collect_list(F.struct(

@@ -223,6 +223,18 @@ def test_terms_that_always_stand_by_an_entity_are_found(spark):
     assert "zorblatt" not in clean[0] and "[email]" in clean[0] and "@" not in clean[0] and clean[50] == texts[50]
 
 
+@pytest.mark.parametrize("shared", ["copies", "footer"])
+def test_copies_and_shared_footers_do_not_hide_a_revealing_term(spark, shared):
+    rng = random.Random(14)
+    footer = f"ann@mail.example zorblatt {prose(rng, 20)}"
+    start = prose(rng, 20)
+    texts = [f"{start if shared == 'copies' else prose(rng, 20)} {footer}" for _ in range(1000)]
+    texts += [f"{prose(rng, 20)} ann@mail.example zorblatt {prose(rng, 20)}"] + [prose(rng, 40) for _ in range(300)]
+    rows = pii.personal_data(table(spark, texts)).orderBy("doc_id").collect()
+    assert all("zorblatt" in [t.value for t in r.terms] for r in rows[:1001])
+    assert not any(r.terms for r in rows[1001:])
+
+
 # benchmark decontamination
 
 def test_leaked_items_are_found_and_others_left(spark):
