@@ -2,8 +2,8 @@
 
 A window of a document as long as an item is compared with it in three steps.  Both get a
 64-bit SimHash of their words.  Fingerprints within RADIUS bits are found through the eight
-bytes of the fingerprint: 15 differing bits leave at least one byte with at most one of
-them, so an item is listed under each of its bytes and under every one-bit variant of it.
+bytes of the fingerprint: 23 differing bits leave at least one byte with at most two of
+them, so an item is listed under each of its bytes and under every variant of up to two bits.
 Candidates are then verified by the exact similarity of their word shingles, weighted by
 letters.
 
@@ -20,7 +20,7 @@ from tablevet.llm.common import stored, text_or_empty
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 15
+RADIUS = 23
 #: Rows of the table of item shingles up to which each executor gets a copy (24 bytes a row).
 BROADCAST_ROWS = 1_000_000
 
@@ -103,7 +103,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY)
     windows = _with_fingerprint(found.groupBy("window", "n").agg(F.any_value("tokens").alias("tokens")))
     listed = _with_fingerprint(items)
     octets = lambda p: F.array(*[F.shiftrightunsigned(p, 8 * k).bitwiseAND(F.lit(255)) for k in range(8)])
-    flips = F.array(*[F.lit(0), *[F.lit(1 << b) for b in range(8)]])
+    flips = F.array(*[F.lit(x) for x in range(256) if x.bit_count() <= 2])
     windows = windows.select("window", "n", F.col("print").alias("own"), _weighted_shingles("tokens").alias("have"),
                              F.posexplode(octets("print")).alias("block", "octet"))
     listed = (listed.select("item_id", F.size("tokens").alias("n"), "print", _weighted_shingles("tokens").alias("want"),

@@ -253,6 +253,25 @@ def test_leaked_items_are_found_and_others_left(spark):
     assert decontamination.leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_similar_windows_with_distant_fingerprints_are_found(spark):
+    rng = random.Random(18)
+
+    def similarity(a, b):
+        a, b = ({" ".join(w[i:i + 5]) for i in range(len(w) - 4)} for w in (a.split(), b.split()))
+        return sum(map(len, a & b)) / sum(map(len, a | b))
+
+    items, texts = [], []
+    while len(items) < 5:
+        item = prose(rng, 15)
+        text = f"{item.rsplit(' ', 1)[0]} {rng.choice(WORDS)}"
+        if (fingerprint(item, 1) ^ fingerprint(text, 1)).bit_count() > 15 and similarity(item, text) >= 0.8:
+            items.append(item)
+            texts.append(text)
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaks(table(spark, texts), bench).collect()}
+    assert found == {(i, i) for i in range(5)}
+
+
 # quality by lines
 
 def test_line_counts_and_verdicts(spark):
