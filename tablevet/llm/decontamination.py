@@ -106,12 +106,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY)
     flips = F.array(*[F.lit(x) for x in range(256) if x.bit_count() <= 2])
     windows = windows.select("window", "n", F.col("print").alias("own"), _weighted_shingles("tokens").alias("have"),
                              F.posexplode(octets("print")).alias("block", "octet"))
-    listed = (listed.select("item_id", F.size("tokens").alias("n"), "print", _weighted_shingles("tokens").alias("want"),
+    listed = (listed.select("item_id", F.xxhash64("tokens").alias("item"), F.size("tokens").alias("n"), "print", _weighted_shingles("tokens").alias("want"),
                             F.posexplode(octets("print")).alias("block", "near"))
               .withColumn("flip", F.explode(flips)).withColumn("octet", F.col("near").bitwiseXOR(F.col("flip"))))
     pairs = (windows.join(listed, ["n", "block", "octet"])
              .where(F.bit_count(F.col("own").bitwiseXOR(F.col("print"))) <= RADIUS)
-             .dropDuplicates(["window", "n", "item_id"]))
+             .dropDuplicates(["window", "n", "item_id", "item"]))
     shared = _letters(F.array_intersect("have", "want"))
     alike = pairs.withColumn("similarity", shared / (_letters(F.col("have")) + _letters(F.col("want")) - shared))
     alike = alike.where(F.col("similarity") >= similarity).select("window", "n", "item_id", "similarity")

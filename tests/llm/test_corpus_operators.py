@@ -272,6 +272,16 @@ def test_similar_windows_with_distant_fingerprints_are_found(spark):
     assert found == {(i, i) for i in range(5)}
 
 
+def test_alike_items_under_one_id_are_all_compared(spark):
+    rng = random.Random(20)
+    frame = prose(rng, 24).split()
+    items = [" ".join([*frame[:8], prose(rng, 1), *frame[8:16], prose(rng, 1), *frame[16:]]) for _ in range(30)]
+    for item_id in (7, None):
+        bench = spark.createDataFrame([(item_id, x) for x in items], "item_id long, text string")
+        found = decontamination.leaks(table(spark, items), bench).collect()
+        assert sorted((r.doc_id, r.similarity) for r in found) == [(i, 1.0) for i in range(30)]
+
+
 # quality by lines
 
 def test_line_counts_and_verdicts(spark):
