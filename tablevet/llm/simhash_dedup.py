@@ -159,6 +159,20 @@ def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     return dealt.groupBy("g").applyInPandas(link_group, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """(doc_id, text_hash, fingerprint, first) of every document; `first` is its group's least (doc_id, text_hash)."""
+    prints = stored(docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"),
+                                fingerprints(docs, shingle).alias("fingerprint")), "fingerprints")
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    first = prints.groupBy("fingerprint").agg(F.min(named).alias("own_first"))
+    found = connected_components(links(first.select("fingerprint"), max_bits))
+    members = found.select(F.col("node").alias("fingerprint"), "least")
+    grouped = first.join(members, "fingerprint", "left").withColumn("least", F.coalesce("least", "fingerprint"))
+    lowest = grouped.groupBy("least").agg(F.min("own_first").alias("first"))
+    groups = grouped.join(lowest, "least").select("fingerprint", "first")
+    return prints.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Fingerprint and group of every document: (doc_id, fingerprint, component_id).
 
@@ -169,25 +183,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     rows stay repeated.  A null doc_id never names a group unless the group has no other.
     An empty table gives an empty result; further columns are ignored.
     """
-    prints = stored(docs.select("doc_id", fingerprints(docs, shingle).alias("fingerprint")), "fingerprints")
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    found = connected_components(links(first.select("fingerprint"), max_bits))
-    members = found.select(F.col("node").alias("fingerprint"), "least")
-    grouped = first.join(members, "fingerprint", "left").withColumn("least", F.coalesce("least", "fingerprint"))
-    lowest = grouped.groupBy("least").agg(F.min("first_id").alias("component_id"))
-    groups = grouped.join(lowest, "least").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle, max_bits).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """`docs` with one document of each near-duplicate group, the one with the smallest doc_id.
 
-    Equal doc_ids within a group count as one document, of which one row stays.  Rows whose
-    doc_id is null stay, as nothing can name them as copies.
+    Equal doc_ids within a group count as one document, of which one row stays; different
+    texts that share a doc_id are judged each by its own group.  Rows whose doc_id is null
+    stay, as nothing can name them as copies.
     """
-    groups = near_duplicates(docs, shingle, max_bits)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    left = docs.join(copies, "doc_id", "left_anti")
-    again = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").unionByName(again).select(docs.columns)
+    key = ["doc_id", "_text_hash"]
+    groups = _grouped(docs, shingle, max_bits).withColumnRenamed("text_hash", "_text_hash")
+    is_first = F.struct(*key) == F.col("first")
+    named = groups.where("doc_id is not null")
+    copies = named.where(~is_first).select(key).distinct()
+    repeated = named.where(is_first).groupBy(key).count().where("count > 1").select(key)
+    left = docs.withColumn("_text_hash", F.xxhash64(text_or_empty())).join(copies, key, "left_anti")
+    again = left.join(repeated, key, "left_semi").dropDuplicates(key)
+    return left.join(repeated, key, "left_anti").unionByName(again).select(docs.columns)

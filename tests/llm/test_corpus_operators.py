@@ -91,6 +91,13 @@ def test_repeated_and_missing_ids_keep_one_row_each(spark):
     assert sorted(simhash_dedup.keep_one_of_each(df).collect(), key=str) == sorted([rows[0], rows[3]], key=str)
 
 
+def test_different_texts_under_one_id_are_kept(spark):
+    rng = random.Random(2)
+    a, b, c, d = (prose(rng, 60) for _ in range(4))
+    df = spark.createDataFrame([(1, a), (2, a), (2, b), (3, c), (3, d), (3, d)], "doc_id long, text string")
+    assert sorted(simhash_dedup.keep_one_of_each(df).collect()) == sorted([(1, a), (2, b), (3, c), (3, d)])
+
+
 # repeated passages
 
 def test_suffix_order_and_prefixes():
