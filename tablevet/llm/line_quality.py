@@ -24,9 +24,10 @@ _UPPER = bytes(range(65, 91))
 _LOWER_AND_WIDE = bytes(range(97, 123)) + bytes(range(128, 256))
 _DIGITS = b"0123456789"
 _CONTINUED = bytes(range(128, 192))
-#: Labelled documents of each kind, and lines of each, that the field is fitted on.
+#: Labelled documents of each kind that the field is fitted on.
 TRAINING_DOCS = 1500
-TRAINING_LINES = 40
+#: Lines of a chain in training; a longer document gives several chains.
+CHAIN_LINES = 40
 MIN_WORDS = 50
 MIN_CONTENT = 0.5
 #: Upper ends of the steps that each measure of a line is cut into.
@@ -92,14 +93,19 @@ def fit(texts: list[bytes], good: list[int], rounds: int = 150) -> LineField:
     if len(set(good)) < 2:
         emit[:, 1] = 1.0
         return LineField(emit, step)
-    found = [line_features(t.split(b"\n")[:TRAINING_LINES]) for t in texts]
+    found, owner = [], []
+    for d, text in enumerate(texts):
+        rows = line_features(text.split(b"\n"))
+        chains = [rows[i:i + CHAIN_LINES] for i in range(0, len(rows), CHAIN_LINES)]
+        found += chains
+        owner += [d] * len(chains)
     n, longest = len(found), max(map(len, found))
     x = np.zeros((longest, n, found[0].shape[1]), np.int64)
     there = np.zeros((longest, n), bool)
     for d, rows in enumerate(found):
         x[:len(rows), d], there[:len(rows), d] = rows, True
-    y = np.broadcast_to(np.asarray(good), (longest, n))
-    weight = there / there.sum(0) / n
+    y = np.broadcast_to(np.asarray(good)[owner], (longest, n))
+    weight = there / np.bincount(owner, there.sum(0))[owner] / len(texts)
     truth = np.eye(2)[y] * weight[..., None]
     flat = x.reshape(-1, x.shape[2])
     both = there[1:]
@@ -138,7 +144,7 @@ def train(docs: DataFrame, labels: DataFrame, per_kind: int = TRAINING_DOCS) ->
     known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
     kinds = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_kind) for q in (0, 1)]
     sample = kinds[0].unionByName(kinds[1])
-    rows = (docs.select("doc_id", F.substring(text_or_empty(), 1, 200 * TRAINING_LINES).cast("binary").alias("text"))
+    rows = (docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
             .join(F.broadcast(sample), "doc_id").orderBy("doc_id", "text", "quality").limit(2 * per_kind).collect())
     return fit([bytes(r.text) for r in rows], [r.quality for r in rows])
 

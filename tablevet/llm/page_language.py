@@ -58,7 +58,7 @@ def train_letters(docs: DataFrame, per_language: int = TRAINING_DOCS) -> tuple[l
         own = known.where(F.col("lang") == language)
         # Ids are chosen first, so that only the chosen texts travel.
         chosen = own.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_language).distinct()
-        rows = (own.select("doc_id", F.substring("text", 1, 4000).cast("binary").alias("text"))
+        rows = (own.select("doc_id", F.col("text").cast("binary").alias("text"))
                 .join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(per_language).collect())
         for r in rows:
             counts[k] += letter_groups(bytes(r.text))

@@ -27,8 +27,8 @@ from tablevet.session import ship_package
 
 #: Labelled documents of each kind that are learned from, two thirds of them by the dictionaries.
 TRAINING_DOCS = 1500
-#: Bytes of each training document that the dictionaries are trained on.
-TRAINING_BYTES = 6000
+#: Windows of ordinary text that a dictionary is trained on, taken evenly from all of it.
+TRAINING_WINDOWS = 40_000
 WINDOW_WORDS = 6
 SHARED_BYTES, OWN_BYTES = 12288, 2048
 PIECE = 6
@@ -111,9 +111,10 @@ def fit(texts: list[bytes], toxic: list[int]) -> ToxicityModel:
     kinds = {k: list(dict.fromkeys(t for t, y in zip(texts, toxic) if y == k)) for k in (0, 1)}
     if not kinds[0] or not kinds[1]:
         return ToxicityModel(b"", b"", (4.0 if kinds[1] else -4.0, *[0.0] * (2 * len(GAINS) + 2)))
-    learn = {k: [b" " + b" ".join(t[:TRAINING_BYTES].lower().split()) + b" " for i, t in enumerate(own) if i % 3 or len(own) < 3]
+    learn = {k: [b" " + b" ".join(t.lower().split()) + b" " for i, t in enumerate(own) if i % 3 or len(own) < 3]
              for k, own in kinds.items()}
-    plain = [w for t in learn[0] for w in windows(t)][:40_000]
+    plain = [w for t in learn[0] for w in windows(t)]
+    plain = plain[::-(-len(plain) // TRAINING_WINDOWS) or 1]
     shared = _dictionary(plain, SHARED_BYTES)
     typical = _typical_passages(learn[1], learn[0]) or learn[1]
     model = ToxicityModel(shared + _dictionary(typical, OWN_BYTES), shared + _dictionary(plain, OWN_BYTES), ())
@@ -127,7 +128,7 @@ def train(docs: DataFrame, labels: DataFrame, per_kind: int = TRAINING_DOCS) ->
     """Fit on at most `per_kind` labelled documents of each kind, chosen by a hash of doc_id."""
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     kinds = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_kind) for k in (0, 1)]
-    rows = (docs.select("doc_id", F.substring(text_or_empty(), 1, 4 * TRAINING_BYTES).cast("binary").alias("text"))
+    rows = (docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
             .join(F.broadcast(kinds[0].unionByName(kinds[1])), "doc_id")
             .orderBy(F.xxhash64("doc_id"), "text", "toxic").limit(2 * per_kind).collect())
     return fit([bytes(r.text) for r in rows], [r.toxic for r in rows])

@@ -343,6 +343,24 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit([b"a"], [0]).weights[0] < 0 and toxicity.fit([], []).weights[0] < 0
 
 
+def test_training_reads_texts_to_their_end(spark):
+    rng = random.Random(30)
+    # Insults and footers are invented words.
+    opening = ["\n".join(prose(rng, 100).capitalize() + "." for _ in range(45)) for _ in range(120)]
+    footer = "\n".join("## 12 | 34 $$ 56 | 78" for _ in range(45))
+    ends = [" ".join(rng.choice(["grobnaxxer", "vilchump", "wurzelquat"]) for _ in range(12)) if i % 2 else prose(rng, 12) for i in range(60)]
+    docs = table(spark, [f"{a}\n{b}\n{footer if i % 2 else opening[60 + i]}" for i, (a, b) in enumerate(zip(opening, ends))])
+    labels = spark.createDataFrame([(i, i % 2, 1 - i % 2) for i in range(60)], "doc_id long, toxic int, quality int")
+    model = toxicity.train(docs, labels)
+    assert b"grobnaxxer" in model.toxic and b"grobnaxxer" not in model.ordinary
+    field = line_quality.train(docs, labels)
+    assert field.decode(footer.encode().split(b"\n")) == [0] * 45 and field.decode(opening[0].encode().split(b"\n")) == [1] * 45
+    tongues = spark.createDataFrame([(i, "1234 " * 1000 + w * 9, w) for i, w in enumerate(["skjold ", "vento "])], "doc_id long, text string, lang string")
+    languages, letters = page_language.train_letters(tongues)
+    assert languages[int((letters @ page_language.letter_groups(b"vento")).argmax())] == "vento "
+    assert languages[int((letters @ page_language.letter_groups(b"skjold")).argmax())] == "skjold "
+
+
 # page language
 
 def test_page_language_weighs_all_evidence(spark):
