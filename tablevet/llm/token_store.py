@@ -17,12 +17,15 @@ whole block with a few array operations.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +41,11 @@ END_ID = 0
 BLOCK_IDS = 1 << 18
 BLOCKS_PER_FILE = 64
 TEXT_BYTES_PER_TASK = 48 << 20
-CACHED_WORDS = 1_000_000
+KNOWN_WORDS = 2_000_000
+TEXT_CHARS_AT_ONCE = 16 << 20
 _HEAD = struct.Struct("<4sIQQQ")
-#: Texts with other white space than single spaces and line ends are encoded whole.
-_SPACES = ("", " ", "\n")
-_MIXED_SPACE = ["  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
+#: Texts that are empty or have other white space than single spaces and line ends between words are encoded whole.
+_ODD_SPACE = r"^$|^[ \n]|[ \n]$|[ \n][ \n]|[^\P{Z} ]|[\t\x0b-\r\x1c-\x1f\x{85}]"
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,12 +142,20 @@ def read_blocks(content: bytes) -> Iterator[tuple[list, np.ndarray, np.ndarray]]
                np.append(offsets, n).astype(np.int64), ids)
 
 
+def _gather(flat: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs flat[first : first + length], one after the other."""
+    ends = np.cumsum(lengths)
+    shift = np.repeat(first - (ends - lengths), lengths)
+    return flat[np.arange(len(shift)) + shift]
+
+
 class WordEncoder:
-    """Encodes texts word by word with a byte-level BPE tokenizer, remembering common words.
+    """Encodes many texts at once with a byte-level BPE tokenizer, each different word once.
 
     Such a tokenizer never joins characters across a single space or line end between two
-    words, so the ids of a text are those of its words in a row.  A word is remembered with
-    what stands before it: its line end, or else a space.
+    words, so the ids of a text are those of its words in a row.  A word is kept with the line
+    end or else the space before it.  The ids of known words lie in one array, from
+    `first[i]` to `first[i + 1]`; Arrow finds the words, so none becomes a Python object.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -156,29 +167,84 @@ class WordEncoder:
         # In this vocabulary a space is written \u0120 and a line end \u010a.
         self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.starts_word[[i for token, i in vocabulary.items() if token[0] in "\u0120\u010a"]] = True
-        self.known: dict[str, bytes] = {}
+        self.words = pa.array([], pa.string())
+        self.first, self.known = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def ids(self, text: str) -> np.ndarray:
+    def _plain(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _learn(self, new: list[str]) -> None:
-        """Encode new words in one go; the tokens that hold the space or line end part them."""
-        ids = self.ids("".join([w if w[0] == "\n" else " " + w for w in new]))
-        first = np.flatnonzero(self.starts_word[ids]).tolist()
-        data = ids.tobytes()
-        self.known.update(zip(new, [data[4 * i:4 * j] for i, j in zip(first, [*first[1:], len(ids)])], strict=True))
-
-    def __call__(self, text: str) -> np.ndarray:
-        if text[:1] in _SPACES or text[-1:] in _SPACES or any(x in text for x in _MIXED_SPACE):
-            return self.ids(text)
-        words = text.replace("\n", " \n").split(" ")
-        first = self.ids(words.pop(0)).tobytes()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = set(words).difference(self.known)
-        if new:
-            self._learn(list(new))
-        return np.frombuffer(first + b"".join(map(self.known.__getitem__, words)), np.uint32)
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """Places of different words among the known ones, after learning the new ones."""
+        at = pc.index_in(words, self.words)
+        if not at.null_count:
+            return at.to_numpy()
+        missing = at.is_null().to_numpy(zero_copy_only=False)
+        at = at.fill_null(0).to_numpy().astype(np.int64)
+        if len(self.words) > KNOWN_WORDS:  # keep the words met now
+            used = at[~missing]
+            lengths = np.diff(self.first)[used]
+            self.known = _gather(self.known, self.first[used], lengths)
+            self.words, self.first = self.words.take(pa.array(used)), np.append(0, np.cumsum(lengths))
+            at[~missing] = np.arange(len(used))
+        new = words.filter(pa.array(missing))
+        # One text of all new words; the tokens that hold a space or line end part them.
+        spaced = pc.if_else(pc.starts_with(new, "\n"), new, pc.binary_join_element_wise(" ", new, ""))
+        ids = self._plain("".join(spaced.to_pylist()))
+        starts = np.flatnonzero(self.starts_word[ids])
+        if len(starts) != len(new):
+            raise ValueError("this tokenizer joins words; only byte-level BPE vocabularies fit")
+        at[missing] = len(self.words) + np.arange(len(new))
+        self.first = np.concatenate((self.first[:-1], len(self.known) + starts, [len(self.known) + len(ids)]))
+        self.known = np.concatenate((self.known, ids))
+        self.words = pa.concat_arrays([self.words, new])
+        return at
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        column = pa.array(texts, pa.string())
+        whole = pc.match_substring_regex(column, _ODD_SPACE).to_numpy(zero_copy_only=False)
+        if whole.all():
+            return [self._plain(text) for text in texts]
+        # A line end goes before the first word; its token is left out again below.
+        simple = pc.replace_substring(column.filter(pa.array(~whole)), "\n", " \n")
+        split = pc.split_pattern(pc.binary_join_element_wise("\n", simple, ""), " ")
+        coded = split.flatten().dictionary_encode()
+        number = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
+        size = self.first[number + 1] - self.first[number]
+        ids = _gather(self.known, self.first[number], size)
+        ends = np.append(0, np.cumsum(size))[split.offsets.to_numpy()].tolist()
+        found = iter([ids[a + 1:b] for a, b in zip(ends, ends[1:])])
+        return [self._plain(text) if odd else next(found) for text, odd in zip(texts, whole.tolist())]
+
+
+_ENCODERS: dict[str, WordEncoder] = {}
+
+
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    if tokenizer_file not in _ENCODERS:
+        _ENCODERS[tokenizer_file] = WordEncoder(tokenizer_file)
+    return _ENCODERS[tokenizer_file]
+
+
+def encoded(parts: Iterable[pd.DataFrame], tokenizer_file: str) -> Iterator[tuple]:
+    """(doc_id, ids with END_ID) of every row of frames with doc_id and text, in their order."""
+    encode = word_encoder(tokenizer_file)
+    rows, held = [], 0
+
+    def flush() -> Iterator[tuple]:
+        for (doc_id, _), ids in zip(rows, encode([text for _, text in rows])):
+            yield doc_id, np.append(ids, np.uint32(END_ID))
+
+    for part in parts:
+        for row in zip(part["doc_id"].astype(object), part["text"]):
+            rows.append(row)
+            held += len(row[1])
+            if held >= TEXT_CHARS_AT_ONCE:
+                yield from flush()
+                rows, held = [], 0
+    if rows:
+        yield from flush()
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
@@ -194,16 +260,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0]
 
     def to_blocks(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = WordEncoder(tokenizer_file)
         doc_ids, ids, held = [], [], 0
-        for part in parts:
-            for doc_id, text in zip(part["doc_id"].astype(object), part["text"]):
-                doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                ids.append(np.append(encode(text), np.uint32(END_ID)))
-                held += len(ids[-1])
-                if held >= BLOCK_IDS:
-                    yield pd.DataFrame({"data": [block_bytes(doc_ids, ids)]})
-                    doc_ids, ids, held = [], [], 0
+        for doc_id, own in encoded(parts, tokenizer_file):
+            doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
+            ids.append(own)
+            held += len(own)
+            if held >= BLOCK_IDS:
+                yield pd.DataFrame({"data": [block_bytes(doc_ids, ids)]})
+                doc_ids, ids, held = [], [], 0
         if ids:
             yield pd.DataFrame({"data": [block_bytes(doc_ids, ids)]})
 
@@ -237,7 +301,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         documents, "path string, doc_id long, within long, n_tokens long, ids_crc32 long")
     rows = stored(rows, "token-index")
     before, total = {}, 0
-    for name, n in sorted(rows.groupBy("path").agg(F.sum("n_tokens")).collect()):
+    sizes = rows.groupBy("path").agg(F.sum("n_tokens")).collect()
+    # By the numbers in their names: part 100000 comes after part 99999.
+    for name, n in sorted(sizes, key=lambda f: [int(x) for x in re.findall(r"part-(\d+)|c(\d+)\D*$", f[0]) for x in x if x]):
         before[name] = total
         total += n
     starts = spark.createDataFrame(list(before.items()), "path string, base long")
