@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablevet.llm import line_quality as lines
-from tablevet.llm import (decontamination, mixing, page_language, pii, repeated_text, simhash_dedup, token_store,
-                          toxicity, warc)
+from tablevet.llm import (decontamination, mixing, packing, page_language, pii, repeated_text, simhash_dedup,
+                          token_store, toxicity, warc)
 from tablevet.llm.common import read_table
 from tablevet.session import run_dir
 
@@ -99,3 +99,10 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents of the training mix; a document appears once for each epoch that takes it."""
     docs = read_table(spark, tables_dir, "documents")
     return mixing.mix(docs, mix_levels(), MIX_WEIGHTS)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into training sequences and list where each piece of each one stands."""
+    sequences = packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file())
+    return packing.sequence_pieces(sequences).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
