@@ -41,8 +41,10 @@ END_ID = 0
 BLOCK_IDS = 1 << 18
 BLOCKS_PER_FILE = 64
 TEXT_BYTES_PER_TASK = 48 << 20
-KNOWN_WORDS = 2_000_000
-TEXT_CHARS_AT_ONCE = 16 << 20
+KNOWN_WORDS = 1_000_000
+#: The tokenizer needs about 1 kB for each word that it encodes in one call.
+WORDS_AT_ONCE = 1 << 16
+TEXT_CHARS_AT_ONCE = 8 << 20
 _HEAD = struct.Struct("<4sIQQQ")
 #: Texts that are empty or have other white space than single spaces and line ends between words are encoded whole.
 _ODD_SPACE = r"^$|^[ \n]|[ \n]$|[ \n][ \n]|[^\P{Z} ]|[\t\x0b-\r\x1c-\x1f\x{85}]"
@@ -189,7 +191,8 @@ class WordEncoder:
         new = words.filter(pa.array(missing))
         # One text of all new words; the tokens that hold a space or line end part them.
         spaced = pc.if_else(pc.starts_with(new, "\n"), new, pc.binary_join_element_wise(" ", new, ""))
-        ids = self._plain("".join(spaced.to_pylist()))
+        ids = np.concatenate([self._plain("".join(spaced.slice(i, WORDS_AT_ONCE).to_pylist()))
+                              for i in range(0, len(spaced), WORDS_AT_ONCE)])
         starts = np.flatnonzero(self.starts_word[ids])
         if len(starts) != len(new):
             raise ValueError("this tokenizer joins words; only byte-level BPE vocabularies fit")
