@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablevet.llm import line_quality as lines
-from tablevet.llm import (decontamination, mixing, packing, page_language, pii, repeated_text, simhash_dedup,
-                          token_store, toxicity, warc)
+from tablevet.llm import (decontamination, mixing, packing, page_language, phrases, pii, repeated_text,
+                          simhash_dedup, token_store, toxicity, warc)
 from tablevet.llm.common import read_table
 from tablevet.session import run_dir
 
@@ -106,3 +106,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     sequences = packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file())
     return packing.sequence_pieces(sequences).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best phrases of two and three words of every language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
