@@ -31,11 +31,11 @@ from tablevet.session import ship_package
 
 BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(BASE, -1, 1 << 64)
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 2 << 20
 #: Size of the table of frequent fingerprints, as a power of two: 32 MB.  Where more phrases are
 #: frequent than it can tell apart, more rare phrases travel in the second step.
 TABLE_BITS = 28
-FINGERPRINTS_PER_PART = 1 << 23
+FINGERPRINTS_PER_PART = 1 << 22
 NO_LANGUAGE = "und"
 
 #: Upper case to lower case, tabs to spaces, ends of pieces to line ends.
