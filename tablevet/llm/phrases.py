@@ -146,7 +146,7 @@ def frequent_fingerprints(texts: DataFrame, words: int, min_count: int) -> np.nd
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # About one word for six bytes, and that many phrases of each length.
     entries = size * words / 6
-    part_bits = min(TABLE_BITS - 3, max(0, int(np.ceil(np.log2(max(entries, 1) / FINGERPRINTS_PER_PART)))))
+    part_bits = min(TABLE_BITS - 3, max(5, int(np.ceil(np.log2(max(entries, 1) / FINGERPRINTS_PER_PART)))))
     most = min(min_count, 255)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +159,7 @@ def frequent_fingerprints(texts: DataFrame, words: int, min_count: int) -> np.nd
             times = np.minimum(np.diff(np.append(first, len(found))), most).astype(np.uint8)
             found = found[first]
             keys = (found >> np.uint64(32 - part_bits)).astype(np.uint32)
-            cuts = np.searchsorted(found, np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(64 - part_bits)) if part_bits else []
+            cuts = np.searchsorted(found, np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(64 - part_bits))
             cuts = [0, *cuts, len(found)]
             parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
             yield pa.RecordBatch.from_arrays([
