@@ -29,12 +29,42 @@ BUCKETS = 1 << 14
 MOST_GROUPS = 200.0
 #: Pages' worth of weight that a host gets from its suffix, and a suffix from all pages.
 PRIOR_PAGES = 5.0
-_HIDDEN = re.compile(rb"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;", re.S | re.I)
+_MARKUP = re.compile(rb"<(?:(script|style)\b|(!--))?|&#?\w+;", re.I)
+_CLOSING = {b"script": re.compile(rb"</script\s*>", re.I), b"style": re.compile(rb"</style\s*>", re.I), b"!--": re.compile(b"-->")}
 _LETTERS = np.ones(256, bool)
 _LETTERS[:128] = False
 _LETTERS[ord("a"):ord("z") + 1] = _LETTERS[ord("A"):ord("Z") + 1] = True
 
 
+def visible_text(html: bytes) -> bytes:
+    """A page without tags, comments, scripts, styles and character references, each now a space.
+
+    What is never closed counts as a plain tag, or as text without a `>` behind it.  A closing
+    mark that is missing once is not looked for again, so time grows with the page's length.
+    """
+    kept, done, at, missing = [], 0, 0, set()
+    while found := _MARKUP.search(html, at):
+        at, end = found.end(), -1
+        kind = (found[1] or found[2] or b"").lower()
+        if found[0][:1] == b"&":
+            end = at
+        elif kind and kind not in missing:
+            closing = _CLOSING[kind].search(html, at)
+            end = closing.end() if closing else -1
+            if not closing:
+                missing.add(kind)
+        if end < 0 and b">" not in missing:
+            end = html.find(b">", found.start()) + 1 or -1
+            if end < 0:
+                missing.add(b">")
+        if end < 0:
+            at = found.start() + 1
+            continue
+        kept += [html[done:found.start()], b" "]
+        done = at = end
+    return b"".join([*kept, html[done:]])
+
+
 def letter_groups(text: bytes) -> np.ndarray:
     """How often each hashed group of three bytes occurs in the words of a text."""
     t = np.frombuffer(b" " + text.lower() + b" ", np.uint8)
@@ -101,7 +131,7 @@ def page_languages(pages: DataFrame, languages: list[str], letters: np.ndarray)
         for part in parts:
             out = []
             for html in part:
-                found = letter_groups(_HIDDEN.sub(b" ", html))
+                found = letter_groups(visible_text(html))
                 used = np.flatnonzero(found)
                 total = max(1, found.sum())
                 out.append((found[used] @ table[used]) * min(1.0, MOST_GROUPS / total))
