@@ -14,13 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablevet.functions.exprs import col, seeded_hash
-from tablevet.operators.stats import cumulative_counts
+from tablevet.operators.stats import columns_frame, cumulative_counts
 
 INF = float("inf")
 
-# Largest number of distinct target values that are coded on the driver.
-MAX_CODED_CLASSES = 100_000
-
 
 def _pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
     columns = list(columns)
@@ -205,19 +202,10 @@ def high_correlation_pairs(assoc: DataFrame, threshold: float = 0.9) -> DataFram
 
 
 def code_target(df: DataFrame, target: str) -> DataFrame:
-    """(target value, code): distinct non-null target values coded 0..K−1 by code-point order.
-
-    The mapping is bounded by the class count, which is checked before it is built.
-    """
-    spark = df.sparkSession
-    distinct = df.select(col(target).alias("_t")).where(F.col("_t").isNotNull()).distinct()
-    values = [r["_t"] for r in distinct.limit(MAX_CODED_CLASSES + 1).collect()]
-    if len(values) > MAX_CODED_CLASSES:
-        raise ValueError(f"target {target!r} has more than {MAX_CODED_CLASSES} classes")
-    values.sort()
-    field = df.schema[target]
-    return spark.createDataFrame([(v, i) for i, v in enumerate(values)],
-                                 f"`{target}` {field.dataType.simpleString()}, code int")
+    """(target value, code): distinct non-null target values coded 0..K−1 by code-point order."""
+    distinct = df.select(col(target)).where(col(target).isNotNull()).distinct()
+    one = distinct.select(F.lit(0).alias("_all"), col(target).alias("_t"), F.lit(1).alias("_n"))
+    return cumulative_counts(one, ["_all"], "_t", "_n").select(F.col("_t").alias(target), F.col("below").cast("int").alias("code"))
 
 
 def target_leakage(df: DataFrame, target: str, features: Sequence[str], threshold: float = 0.9,
@@ -230,7 +218,7 @@ def target_leakage(df: DataFrame, target: str, features: Sequence[str], threshol
         return spark.createDataFrame([], "column string, abs_corr double, is_leak boolean")
     if coded:
         codes = code_target(df, target)
-        base = df.join(F.broadcast(codes), target).withColumn("_y", F.col("code").cast("double"))
+        base = df.join(codes, target).withColumn("_y", F.col("code").cast("double"))
     else:
         base = df.withColumn("_y", col(target).cast("double"))
     def fin(c):
@@ -250,29 +238,6 @@ def target_leakage(df: DataFrame, target: str, features: Sequence[str], threshol
     return spark.createDataFrame(rows, "column string, abs_corr double, is_leak boolean")
 
 
-def _power_score(m: list[list[int]]) -> float:
-    """max(0, (F1 − base) / (1 − base)) from a confusion matrix m[true][predicted];
-    class-weighted F1, base = max(majority-class F1, Σ p²), 3 places."""
-    k = len(m)
-    n = sum(sum(row) for row in m)
-    if n == 0:
-        return 0.0
-    support = [sum(m[j]) for j in range(k)]
-    npred = [sum(m[j][q] for j in range(k)) for q in range(k)]
-    wf1 = 0.0
-    for j in range(k):
-        tp = m[j][j]
-        prec = tp / npred[j] if npred[j] else 0.0
-        rec = tp / support[j] if support[j] else 0.0
-        wf1 += support[j] * (2 * prec * rec / (prec + rec) if prec + rec else 0.0)
-    f1 = wf1 / n
-    p_maj = max(support) / n
-    base = max(p_maj * 2 * p_maj / (1 + p_maj), sum((s / n) ** 2 for s in support))
-    if base >= 1:
-        return 0.0
-    return round(max(0.0, (f1 - base) / (1 - base)), 3)
-
-
 def predictive_power(df: DataFrame, target: str, categorical: Sequence[str], numeric: Sequence[str],
                      order_col: str | None = None, folds: int = 4, bins: int = 32, seed: int = 42) -> DataFrame:
     """(column, score): how well each feature alone predicts the class label, 0 to 1.
@@ -322,53 +287,37 @@ def predictive_power(df: DataFrame, target: str, categorical: Sequence[str], num
     long = buckets.select("_y", "_fold", F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"_k{i}").alias("bucket")) for i, c in enumerate(feats)]))) \
         .where(F.col("bucket").isNotNull())
-    # Class labels: bounded by the class count, which is checked.
-    labels = sorted(r["_y"] for r in base.select("_y").distinct().limit(MAX_CODED_CLASSES + 1).collect())
-    if len(labels) > MAX_CODED_CLASSES:
-        raise ValueError("too many classes for predictive power")
-    K = len(labels)
-    # One grouping: per (feature, bucket) the label counts of every fold.
-    aggs = [F.count_if((F.col("_fold") == f) & (F.col("_y") == F.lit(lab))).alias(f"c{f}_{j}")
-            for f in range(folds) for j, lab in enumerate(labels)]
-    cells = long.groupBy("column", "bucket").agg(*aggs).persist()
-    try:
-        def total(j):
-            return sum((F.col(f"c{f}_{j}") for f in range(folds)), F.lit(0))
-
-        def train(f, j):
-            return total(j) - F.col(f"c{f}_{j}")
-
-        # Fallback per (feature, fold): the majority label of all training rows.
-        fb_aggs = [F.sum(train(f, j)).alias(f"t{f}_{j}") for f in range(folds) for j in range(K)]
-        fb_row = {r["column"]: r for r in cells.groupBy("column").agg(*fb_aggs).collect()}
-        fallback = {}
-        for c, r in fb_row.items():
-            for f in range(folds):
-                counts = [r[f"t{f}_{j}"] for j in range(K)]
-                fallback[(c, f)] = max(range(K), key=lambda j: (counts[j], -j)) if sum(counts) > 0 else 0
-        fb_map = F.create_map(*[x for (c, f), j in fallback.items() for x in (F.lit(f"{c}|{f}"), F.lit(j))])
-
-        def predicted(f):
-            # argmax of training counts, ties to the smaller label; unseen bucket → fallback.
-            best = F.lit(0)
-            best_n = train(f, 0)
-            for j in range(1, K):
-                better = train(f, j) > best_n
-                best = F.when(better, F.lit(j)).otherwise(best)
-                best_n = F.greatest(best_n, train(f, j))
-            seen = sum((train(f, j) for j in range(K)), F.lit(0)) > 0
-            fb = F.element_at(fb_map, F.concat(F.col("column"), F.lit(f"|{f}")))
-            return F.when(seen, best).otherwise(fb)
-
-        preds = cells.select("column", *[F.col(f"c{f}_{j}") for f in range(folds) for j in range(K)],
-                             *[predicted(f).alias(f"p{f}") for f in range(folds)])
-        conf_aggs = [F.sum(sum((F.when(F.col(f"p{f}") == q, F.col(f"c{f}_{j}")).otherwise(0) for f in range(folds)),
-                               F.lit(0))).alias(f"m{j}_{q}") for j in range(K) for q in range(K)]
-        got = {}
-        for r in preds.groupBy("column").agg(*conf_aggs).collect():
-            m = [[r[f"m{j}_{q}"] or 0 for q in range(K)] for j in range(K)]
-            got[r["column"]] = _power_score(m)
-    finally:
-        cells.unpersist()
-    rows = [(c, float(got.get(c, 0.0))) for c in feats]
-    return spark.createDataFrame(rows, "column string, score double")
+    # How often each fold holds a label in a bucket; a fold is predicted from the others' counts.
+    cells = long.groupBy("column", "bucket", "_y").agg(
+        *[F.count_if(F.col("_fold") == f).alias(f"n{f}") for f in range(folds)])
+    held = [F.col(f"n{f}") for f in range(folds)]
+
+    def majority(f):
+        """The commonest label outside fold f, the smallest among equals."""
+        return F.min(F.struct((held[f] - sum(held, F.lit(0))).alias("minus_n"), "_y"))
+
+    of_bucket = Window.partitionBy("column", "bucket")
+    overall = (cells.groupBy("column", "_y").agg(*[F.sum(n).alias(f"n{f}") for f, n in enumerate(held)])
+               .groupBy("column").agg(*[majority(f)["_y"].alias(f"all{f}") for f in range(folds)]))
+    guesses = (cells.select("*", *[majority(f).over(of_bucket).alias(f"best{f}") for f in range(folds)])
+               .join(F.broadcast(overall), "column"))  # one row per feature
+    guess = [F.when(F.col(f"best{f}.minus_n") < 0, F.col(f"best{f}._y")).otherwise(F.col(f"all{f}")) for f in range(folds)]
+    outcomes = (guesses.select("column", "_y", *held, *[g.alias(f"guess{f}") for f, g in enumerate(guess)])
+                .select("column", "_y", F.inline(F.array(*[F.struct(F.col(f"guess{f}").alias("guess"), n.alias("n"))
+                                                           for f, n in enumerate(held)])))
+                .where("n > 0").groupBy("column", "_y", "guess").agg(F.sum("n").alias("n")))
+    hit = F.when(F.col("_y") == F.col("guess"), F.col("n")).otherwise(0)
+    classes = outcomes.select("column", F.inline(F.array(
+        F.struct(F.col("_y").alias("label"), F.col("n").alias("given"), F.lit(0).alias("guessed"), hit.alias("hits")),
+        F.struct(F.col("guess").alias("label"), F.lit(0).alias("given"), F.col("n").alias("guessed"), F.lit(0).alias("hits"))))) \
+        .groupBy("column", "label").agg(*[F.sum(c).alias(c) for c in ("given", "guessed", "hits")])
+    sums = classes.groupBy("column").agg(
+        F.sum("given").alias("n"), F.max("given").alias("most"), F.sum(F.col("given").cast("double") ** 2).alias("squares"),
+        F.sum(F.col("given") * 2 * F.col("hits") / (F.col("given") + F.col("guessed"))).alias("f1"))
+    share = F.col("most") / F.col("n")
+    f1 = F.col("f1") / F.col("n")
+    base_f1 = F.greatest(share * 2 * share / (1 + share), F.col("squares") / F.col("n") ** 2)
+    score = F.when(base_f1 < 1, F.round(F.greatest((f1 - base_f1) / (1 - base_f1), F.lit(0.0)), 3)).otherwise(0.0)
+    scores = sums.select("column", score.alias("score"))
+    return (columns_frame(spark, feats).join(scores, "column", "left")
+            .select("column", F.coalesce("score", F.lit(0.0)).alias("score")))

@@ -39,7 +39,7 @@ def stratified_folds(df: DataFrame, label: str, order: str, k: int = 5) -> DataF
     return joined.withColumn("fold", F.pmod(F.col("below"), F.lit(k)).cast("int")).drop("_y", "_o", "below")
 
 
-def encode_label(df: DataFrame, target: str, max_classes: int = 100_000) -> tuple[DataFrame, DataFrame]:
+def encode_label(df: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     """Code the target 0..K−1 in sorted (code point) order of its distinct values.
 
     Returns the table with `label_code` and `n_classes`, and the mapping (value, code).
@@ -47,7 +47,7 @@ def encode_label(df: DataFrame, target: str, max_classes: int = 100_000) -> tupl
     from tablevet.operators.association import code_target
     mapping = code_target(df, target)
     k = mapping.count()
-    out = (df.join(F.broadcast(mapping.withColumnRenamed(target, "_t")), col(target) == F.col("_t"), "left")
+    out = (df.join(mapping.withColumnRenamed(target, "_t"), col(target) == F.col("_t"), "left")
              .drop("_t").withColumnRenamed("code", "label_code")
              .withColumn("n_classes", F.lit(k).cast("int")))
     return out, mapping

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -70,35 +70,31 @@ def conflict_rows(df: DataFrame, features: Sequence[str], target: str, order_col
                     .select(col(order_col), F.col("first_id")))
 
 
-def subgroup_label_counts(df: DataFrame, sensitive: Sequence[str], target: str,
-                          max_grid: int = 1_000_000) -> DataFrame:
+def subgroup_label_counts(df: DataFrame, sensitive: Sequence[str], target: str) -> DataFrame:
     """(subgroup, label, n, subgroup_total) over the full product of observed values.
 
     Sensitive values must already be binned or categorical.  Rows with a null in a
     sensitive feature or the label are left out.  Empty combinations appear with n = 0.
-    The grid is built from the distinct values of each column, whose product is checked
-    against `max_grid` before it is formed.
+    Combinations are numbered, and each number is decoded into one value per column.
     """
-    spark = df.sparkSession
     cols = list(sensitive) + [target]
-    base = df.select(*[col(c).cast("string").alias(c) for c in cols]).dropna()
-    counts = base.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).persist()
-    levels = {}
-    size = 1
-    for c in cols:
-        vals = [r[0] for r in counts.select(c).distinct().limit(max_grid + 1).collect()]
-        levels[c] = sorted(vals)
-        size *= max(1, len(vals))
-        if size > max_grid:
-            raise ValueError(f"subgroup grid larger than {max_grid} combinations")
-    grid_rows = list(itertools.product(*[levels[c] for c in cols]))
-    grid = spark.createDataFrame(grid_rows, ", ".join(f"`{c}` string" for c in cols))
-    full = grid.join(counts, cols, "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
-    subgroup = F.concat_ws(", ", *[F.col(c) for c in sensitive])
-    w = Window.partitionBy(*sensitive)
-    out = full.select(subgroup.alias("subgroup"), F.col(target).alias("label"), "n",
-                      F.sum("n").over(w).cast("bigint").alias("subgroup_total"))
-    return out
+    keys = [f"_c{i}" for i in range(len(cols))]
+    counts = (df.select(*[col(c).cast("string").alias(k) for c, k in zip(cols, keys)]).dropna()
+                .groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).persist())
+    levels = counts.select(F.inline(F.array(*[F.struct(F.lit(i).alias("column"), F.col(k).alias("value"))
+                                              for i, k in enumerate(keys)]))).distinct()
+    numbered = cumulative_counts(levels.withColumn("one", F.lit(1)), ["column"], "value", "one")
+    sizes = {r["column"]: r["n"] for r in levels.groupBy("column").agg(F.count("*").alias("n")).collect()}
+    full = df.sparkSession.range(math.prod(sizes.get(i, 0) for i in range(len(cols))))
+    step = 1
+    for i, k in enumerate(keys):
+        values = numbered.where(F.col("column") == i).select(F.col("below").alias(f"_at{i}"), F.col("value").alias(k))
+        full = full.withColumn(f"_at{i}", F.expr(f"id div {step} % {sizes.get(i, 1)}")).join(values, f"_at{i}")
+        step *= sizes.get(i, 1)
+    full = full.join(counts, keys, "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
+    total = F.sum("n").over(Window.partitionBy(*keys[:-1])).cast("bigint")
+    return full.select(F.concat_ws(", ", *keys[:-1]).alias("subgroup"), F.col(keys[-1]).alias("label"), "n",
+                       total.alias("subgroup_total"))
 
 
 def label_issues(probs: DataFrame, id_col: str, label_col: str = "label", probs_col: str = "probs") -> DataFrame:

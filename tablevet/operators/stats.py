@@ -7,17 +7,18 @@ map side, one shuffle of at most one row per distinct value), never a job per co
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablevet.functions.exprs import col, is_float_type, value_text
+from tablevet.session import shared_dir
 
-# Columns whose distinct values fit comfortably in one aggregation buffer; above this an
-# exact quantile is read off distributed cumulative counts instead.
-QUANTILE_BUFFER_LIMIT = 1_000_000
+# A selection pass cuts the values around a wanted rank at this many approximate quantiles.
+SELECTION_STEPS = 1000
 
 
 def columns_frame(spark, names: Sequence[str]) -> DataFrame:
@@ -78,99 +79,135 @@ WINDOW_GROUP_LIMIT = 2_000_000
 
 
 def cumulative_counts(vc: DataFrame, groups: Sequence[str], value: str, count: str,
-                      buckets: int = 64, window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+                      window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Add `below` (count of smaller values in the group) and `total` to a value-count table.
 
-    Exact.  Groups whose distinct values fit one task are ranked with a plain window;
-    larger groups are cut into range buckets from approximate quantiles of the distinct
-    values, bucket totals give each bucket's offset, and the running sum is taken only
-    inside a bucket, so no task holds more than a bucket.
+    Exact, for values of any type that sorts.  Groups whose distinct values fit one task are
+    ranked with a plain window.  Otherwise the table is cut into value ranges of at most about
+    `window_limit` rows; range totals give each range's offset, and the running sum is taken
+    only inside a range.
     """
     groups = list(groups)
-    sizes = vc.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d"))
-    largest = sizes.agg(F.max("_d").alias("m")).collect()[0]["m"] or 0
-    if largest <= window_limit:
-        w_prev = (Window.partitionBy(*groups).orderBy(value)
-                  .rowsBetween(Window.unboundedPreceding, -1))
-        w_all = Window.partitionBy(*groups)
-        return (vc.withColumn("below", F.coalesce(F.sum(count).over(w_prev), F.lit(0)).cast("bigint"))
-                  .withColumn("total", F.sum(count).over(w_all)))
-    qs = [i / buckets for i in range(1, buckets)]
-    v = F.col(value).cast("double")
-    bounds = vc.groupBy(*groups).agg(F.percentile_approx(v, qs, 10000).alias("_bounds"))
-    b = vc.join(bounds, groups)
-    b = b.withColumn("_bucket", F.size(F.filter("_bounds", lambda x: x < v))).drop("_bounds")
-    tot = b.groupBy(*groups, "_bucket").agg(F.sum(count).alias("_bn"))
-    w_prev = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = vc.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d").alias("largest"), F.sum("_d").alias("rows"))
+    size = sizes.collect()[0]
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy(*groups)
-    tot = (tot.withColumn("_off", F.coalesce(F.sum("_bn").over(w_prev), F.lit(0)))
-              .withColumn("total", F.sum("_bn").over(w_all))
-              .drop("_bn"))
-    w_in = (Window.partitionBy(*groups, "_bucket").orderBy(value)
-            .rowsBetween(Window.unboundedPreceding, -1))
-    b = b.withColumn("_below_in", F.coalesce(F.sum(count).over(w_in), F.lit(0)))
-    return (b.join(tot, groups + ["_bucket"])
-             .withColumn("below", (F.col("_off") + F.col("_below_in")).cast("bigint"))
-             .drop("_off", "_below_in", "_bucket"))
-
-
-def numeric_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column, v double, n) over non-null values of numeric columns."""
-    vals = df.select(*[col(c).cast("double").alias(f"_v{i}") for i, c in enumerate(columns)])
-    structs = [F.struct(F.lit(c).alias("column"), F.col(f"_v{i}").alias("v")) for i, c in enumerate(columns)]
-    long = vals.select(F.inline(F.array(*structs))).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    return long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n"))
+    if (size["largest"] or 0) <= window_limit:
+        below = F.coalesce(F.sum(count).over(before(*groups).orderBy(value)), F.lit(0)).cast("bigint")
+        return vc.withColumn("below", below).withColumn("total", F.sum(count).over(w_all))
+    shared_dir(vc.sparkSession)
+    # Stored, as a range's number must not change if a task runs again.
+    ranges = (vc.repartitionByRange(2 * size["rows"] // window_limit + 1, *groups, value)
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    tot = (ranges.groupBy(*groups, "_range").agg(F.sum(count).alias("_rn"))
+           .withColumn("_off", F.coalesce(F.sum("_rn").over(before(*groups).orderBy("_range")), F.lit(0)))
+           .withColumn("total", F.sum("_rn").over(w_all)).drop("_rn"))
+    inside = F.coalesce(F.sum(count).over(before(*groups, "_range").orderBy(value)), F.lit(0))
+    return (ranges.withColumn("_inside", inside).join(tot, groups + ["_range"])
+            .withColumn("below", (F.col("_off") + F.col("_inside")).cast("bigint")).drop("_off", "_inside", "_range"))
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
     """Exact quantiles with linear interpolation (position p·(n−1)) per numeric column.
 
-    Small distinct sets use Spark's `percentile` with value frequencies; columns with
-    more distinct values than one buffer should hold are answered from distributed
-    cumulative counts.  Only the C × len(probs) answers reach the driver.
+    Nulls and NaN are left out; a column without values gives None.  The wanted ranks are found
+    by selection: approximate quantiles give a few pivots around each rank, an exact count of the
+    values between pivots tells where the rank lies, and the next pass looks only there.  A pass
+    leaves about 1 value in 300, so few passes are needed at any size, and only pivots and counts
+    reach the driver.
     """
     columns = list(columns)
     if not columns:
         return {}
-    vc = numeric_value_counts(df, columns).persist()
+    numbers = [col(c).cast("double") for c in columns]
+    values = df.select(*[F.when(~F.isnan(x), x).alias(f"x{i}") for i, x in enumerate(numbers)]).persist()
     try:
-        sizes = {r["column"]: (r["d"], r["n"]) for r in
-                 vc.groupBy("column").agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("n")).collect()}
-        out: dict[str, list] = {c: [None] * len(probs) for c in columns}
-        small = [c for c in columns if c in sizes and sizes[c][0] <= QUANTILE_BUFFER_LIMIT]
-        large = [c for c in columns if c in sizes and sizes[c][0] > QUANTILE_BUFFER_LIMIT]
-        if small:
-            rows = (vc.where(F.col("column").isin(small)).groupBy("column")
-                      .agg(F.percentile("v", F.array(*[F.lit(float(p)) for p in probs]), F.col("n"))
-                           .alias("q")).collect())
-            for r in rows:
-                out[r["column"]] = list(r["q"])
-        if large:
-            cum = cumulative_counts(vc.where(F.col("column").isin(large)), ["column"], "v", "n")
-            wanted = []
-            for c in large:
-                n = sizes[c][1]
-                for p in probs:
-                    pos = p * (n - 1)
-                    lo = int(pos)
-                    wanted += [(c, lo), (c, min(lo + 1, n - 1))]
-            ranks = df.sparkSession.createDataFrame(wanted, "column string, r bigint").distinct()
-            hits = (cum.join(ranks, "column")
-                       .where((F.col("below") <= F.col("r")) & (F.col("r") < F.col("below") + F.col("n")))
-                       .select("column", "r", "v").collect())
-            at = {(h["column"], h["r"]): h["v"] for h in hits}
-            for c in large:
-                n = sizes[c][1]
-                vals = []
-                for p in probs:
-                    pos = p * (n - 1)
-                    lo = int(pos)
-                    a, b = at[(c, lo)], at[(c, min(lo + 1, n - 1))]
-                    vals.append(a + (b - a) * (pos - lo) if pos > lo else a)
-                out[c] = vals
-        return out
+        sizes: dict[int, int] = {}
+        at: dict[tuple[int, int], float] = {}
+        spans = [_Span(i) for i in range(len(columns))]
+        while spans:
+            grid = [k / SELECTION_STEPS for k in range(SELECTION_STEPS + 1)]
+            found = _in_spans(values, spans, lambda s: F.col(f"x{s.column}")).groupBy("span").agg(
+                F.count("*").alias("n"), F.percentile_approx("v", grid, 10 * SELECTION_STEPS).alias("grid")).collect()
+            for r in found:
+                span = spans[r["span"]]
+                if span.ranks is None:
+                    n = sizes[span.column] = r["n"]
+                    span.ranks = sorted({min(int(p * (n - 1)) + k, n - 1) for p in probs for k in (0, 1)})
+                span.set_pivots(r["grid"], r["n"])
+            spans = [s for s in spans if s.pivots]
+            counts: dict[int, dict[int, int]] = {}
+            if spans:
+                for r in _in_spans(values, spans, _Span.place).groupBy("span", "v").count().collect():
+                    counts.setdefault(r["span"], {})[r["v"]] = r["count"]
+            spans = [rest for k, s in enumerate(spans) for rest in s.narrow(counts[k], at)]
     finally:
-        vc.unpersist()
+        values.unpersist()
+
+    def quantile(i: int, p: float) -> float | None:
+        if i not in sizes:
+            return None
+        pos = p * (sizes[i] - 1)
+        low = int(pos)
+        a, b = at[i, low], at[i, min(low + 1, sizes[i] - 1)]
+        return a if pos == low or a == b else (low + 1 - pos) * a + (pos - low) * b
+
+    return {c: [quantile(i, p) for p in probs] for i, c in enumerate(columns)}
+
+
+@dataclass
+class _Span:
+    """The values of a column strictly between `low` and `high`, which hold the wanted `ranks`."""
+
+    column: int
+    low: float | None = None
+    high: float | None = None
+    below: int = 0
+    ranks: list[int] | None = None
+    pivots: list[float] = field(default_factory=list)
+
+    def holds(self) -> Column:
+        x = F.col(f"x{self.column}")
+        inside = x.isNotNull()
+        if self.low is not None:
+            inside &= x > self.low
+        return inside if self.high is None else inside & (x < self.high)
+
+    def set_pivots(self, grid: list[float], n: int) -> None:
+        """The approximate quantiles on both sides of each rank, one step wider than their error."""
+        near = set()
+        for r in self.ranks:
+            k = (r - self.below) * SELECTION_STEPS // max(n - 1, 1)
+            near.update(grid[max(k - 1, 0):k + 3])
+        self.pivots = sorted(near)
+
+    def place(self) -> Column:
+        """2k + 1 for a value equal to pivot k, 2k for one between pivots k − 1 and k."""
+        x = F.col(f"x{self.column}")
+        return sum(((x >= p).cast("int") + (x > p).cast("int") for p in self.pivots), F.lit(0))
+
+    def narrow(self, counts: dict[int, int], at: dict[tuple[int, int], float]) -> list[_Span]:
+        """Note the ranks that fall on a pivot in `at`; return the spans that hold the others."""
+        rest, below = [], self.below
+        for place in range(2 * len(self.pivots) + 1):
+            n = counts.get(place, 0)
+            here = [r for r in self.ranks if below <= r < below + n]
+            k = place // 2
+            if place % 2:
+                at.update({(self.column, r): self.pivots[k] for r in here})
+            elif here:
+                low = self.pivots[k - 1] if k else self.low
+                high = self.pivots[k] if k < len(self.pivots) else self.high
+                rest.append(_Span(self.column, low, high, below, here))
+            below += n
+        return rest
+
+
+def _in_spans(values: DataFrame, spans: Sequence[_Span], of: Callable[[_Span], Column]) -> DataFrame:
+    """(span, v): `of` each span for every value that the span holds."""
+    wide = values.select(*[F.when(s.holds(), of(s)).alias(f"v{k}") for k, s in enumerate(spans)])
+    pieces = [F.struct(F.lit(k).alias("span"), F.col(f"v{k}").alias("v")) for k in range(len(spans))]
+    return wide.select(F.inline(F.array(*pieces))).where("v is not null")
 
 
 def schema_types(df: DataFrame) -> dict[str, T.DataType]:
