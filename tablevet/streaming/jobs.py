@@ -84,11 +84,12 @@ def daily_quality_stream(spark: SparkSession, source_path: str, out_dir: str, wa
                    .groupBy(day.alias("w")).agg(F.count(F.lit(1)).alias("n_records")))
 
     def merger(root, cols):
+        def replace_days(old: DataFrame | None, new: DataFrame) -> DataFrame:
+            return new if old is None else old.join(new.select("day"), "day", "left_anti").unionByName(new)
+
         def merge(batch: DataFrame, batch_id: int) -> None:
-            upd = batch.select(F.date_from_unix_date((F.unix_seconds("w.start") / 86400).cast("int")).cast("timestamp_ntz").alias("day"), *cols)
-            prev = state.latest(spark, root, before=batch_id)
-            merged = upd if prev is None else prev.join(upd.select("day"), "day", "left_anti").unionByName(upd)
-            state.commit(merged, root, batch_id)
+            day = F.date_from_unix_date((F.unix_seconds("w.start") / 86400).cast("int")).cast("timestamp_ntz")
+            state.merge_rows(batch.select(day.alias("day"), *cols), ["day"], root, batch_id, replace_days)
         return merge
 
     q1 = (counts.writeStream.outputMode("update")
@@ -99,8 +100,9 @@ def daily_quality_stream(spark: SparkSession, source_path: str, out_dir: str, wa
                  .foreachBatch(merger(f"{out_dir}/records", ["n_records"]))
                  .option("checkpointLocation", f"{out_dir}/checkpoint_records").trigger(availableNow=True).start())
     q2.awaitTermination()
-    days = state.latest(spark, f"{out_dir}/days")
-    recs = state.latest(spark, f"{out_dir}/records")
+    days = state.read_rows(spark, f"{out_dir}/days", "day timestamp_ntz, n_rows bigint, n_missing_cells bigint, "
+                                                     "n_null_income bigint, n_hot_site bigint")
+    recs = state.read_rows(spark, f"{out_dir}/records", "day timestamp_ntz, n_records bigint")
     return (days.join(recs, "day", "left")
                 .select("day", F.col("n_rows").cast("bigint"), F.coalesce("n_records", F.lit(0)).cast("bigint")
                         .alias("n_records"), F.col("n_missing_cells").cast("bigint"),
@@ -111,39 +113,28 @@ def cell_edit_stream(spark: SparkSession, source_path: str, out_dir: str) -> Dat
     """Keep a table of current cell values: per (dataset, row_id, column_name) the edit
     with the largest edit_seq wins, whenever it arrives; n_edits counts distinct edits.
 
-    Each micro-batch merges into two versioned tables: the distinct edits seen so far
-    (so a repeated row is counted once) and the current cells.
+    Two tables share their buckets: the distinct edits seen so far, so that a repeated row is
+    counted once, and the current cells.  A micro-batch rewrites the buckets of its own cells.
     """
     edits = _source(spark, source_path)
     cells = edits.where((F.col("action") == "set_cell") & F.col("row_id").isNotNull()
                         & F.col("column_name").isNotNull())
     key = ["dataset", "row_id", "column_name"]
-    seen_root, cells_root = f"{out_dir}/seen", f"{out_dir}/cells"
+    cells = cells.select(*key, "edit_seq", "new_value")
+
+    def add_edits(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        return (new if old is None else old.unionByName(new)).dropDuplicates([*key, "edit_seq", "new_value"])
+
+    def current(_: DataFrame | None, seen: DataFrame) -> DataFrame:
+        last = F.max(F.struct("edit_seq", "new_value"))
+        return seen.groupBy(*key).agg(last["new_value"].alias("new_value"), last["edit_seq"].alias("edit_seq"),
+                                      F.count("*").alias("n_edits"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*key, "edit_seq", "new_value").distinct()
-        seen = state.latest(spark, seen_root, before=batch_id)
-        fresh = new if seen is None else new.join(seen.select("edit_seq"), "edit_seq", "left_anti")
-        fresh = fresh.persist()
-        state.commit(fresh if seen is None else seen.unionByName(fresh), seen_root, batch_id)
-        delta = fresh.groupBy(*key).agg(F.max(F.struct("edit_seq", "new_value")).alias("_last"),
-                                        F.count(F.lit(1)).alias("_n"))
-        prev = state.latest(spark, cells_root, before=batch_id)
-        if prev is None:
-            merged = delta.select(*key, F.col("_last.new_value").alias("new_value"),
-                                  F.col("_last.edit_seq").alias("edit_seq"), F.col("_n").alias("n_edits"))
-        else:
-            p = prev.select(*key, F.struct("edit_seq", "new_value").alias("_p"), F.col("n_edits").alias("_pn"))
-            j = p.join(delta, key, "full")
-            best = F.when(F.col("_last").isNull(), F.col("_p")).when(F.col("_p").isNull(), F.col("_last")) \
-                .otherwise(F.greatest("_p", "_last"))
-            merged = j.select(*key, best["new_value"].alias("new_value"), best["edit_seq"].alias("edit_seq"),
-                              (F.coalesce("_pn", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("n_edits"))
-        state.commit(merged, cells_root, batch_id)
-        fresh.unpersist()
+        seen = state.merge_rows(batch, key, f"{out_dir}/seen", batch_id, add_edits)
+        state.merge_rows(seen, key, f"{out_dir}/cells", batch_id, current)
 
     q = (cells.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out_dir}/checkpoint")
               .trigger(availableNow=True).start())
     q.awaitTermination()
-    return state.latest(spark, cells_root).select(*key, "new_value", "edit_seq",
-                                                  F.col("n_edits").cast("bigint").alias("n_edits"))
+    return state.read_rows(spark, f"{out_dir}/cells", cells.select(*key, "new_value", "edit_seq").schema.add("n_edits", "long"))

@@ -98,3 +98,36 @@ def test_dedup_stream_keeps_each_record_once(spark):
     assert clean == again
     got = sorted(r["record_id"] for r in spark.read.parquet(clean).collect())
     assert got == [1, 2, 3]
+
+
+def test_batches_rewrite_only_the_buckets_they_touch(spark):
+    from pyspark.sql import functions as F
+
+    from tablevet.streaming import state
+    root = tempfile.mkdtemp(prefix="buckets-")
+    keep_new = lambda old, new: new if old is None else old.join(new, "k", "left_anti").unionByName(new)
+    table = lambda: dict(map(tuple, state.read_rows(spark, root, "k long, v string").collect()))
+    assert table() == {}
+    state.merge_rows(spark.range(1000).select(F.col("id").alias("k"), F.lit("a").alias("v")), ["k"], root, 0, keep_new)
+    change = spark.createDataFrame([(5, "b"), (None, "c")], "k long, v string")
+    rewritten = state.merge_rows(change, ["k"], root, 1, keep_new)
+    assert 2 <= rewritten.count() < 1000 / state.BUCKETS * 5
+    want = {k: "a" for k in range(1000)} | {5: "b", None: "c"}
+    assert table() == want
+    # A batch that runs again after a stop, and one without rows, change nothing.
+    state.merge_rows(change, ["k"], root, 1, keep_new)
+    state.merge_rows(change.limit(0), ["k"], root, 2, keep_new)
+    assert table() == want
+
+
+def test_cell_edit_stream_goes_on_where_it_stopped(spark, log):
+    from pyspark.sql import functions as F
+    src, out = tempfile.mkdtemp(prefix="edits-src-"), tempfile.mkdtemp(prefix="edits-out-")
+    log.coalesce(1).write.mode("append").parquet(src)
+    before = {tuple(r)[:3]: tuple(r)[3:] for r in streams.cell_edit_stream(spark, src, out).collect()}
+    # The same edits arrive again, with one new edit of a cell that is already known.
+    newer = log.where("edit_seq = 2").withColumn("edit_seq", F.lit(900).cast("long")).withColumn("new_value", F.lit("late"))
+    log.unionByName(newer, allowMissingColumns=True).coalesce(1).write.mode("append").parquet(src)
+    after = {tuple(r)[:3]: tuple(r)[3:] for r in streams.cell_edit_stream(spark, src, out).collect()}
+    changed = {k: v for k, v in after.items() if before.get(k) != v}
+    assert list(changed.values()) == [("late", 900, before[next(iter(changed))][2] + 1)]
