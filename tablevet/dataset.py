@@ -28,7 +28,6 @@ class Settings:
     allow_special_characters: bool = False
     allow_string_mismatch: bool = False
     allow_conflicting_labels: bool = False
-    sample_size: int | None = None
 
 
 @dataclass(frozen=True)

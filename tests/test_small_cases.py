@@ -133,3 +133,12 @@ def test_non_ascii_letters_are_not_symbols(spark):
     df = spark.createDataFrame([("Ärger",), ("日本",), ("¿?",), ("😀",)], "v string")
     tokens = [r["token"] for r in integrity.special_characters(df).collect()]
     assert sorted(tokens) == ["¿?", "😀"]
+
+
+def test_first_of_equal_rows_stays(spark):
+    rows = [(3, "x", None), (1, "x", None), (2, "x", 0.0), (5, None, None), (4, None, None), (4, None, None), (None, "y", 1.0)]
+    df = spark.createDataFrame(rows, "id long, `a.b` string, n double")
+    found = repair.drop_duplicate_rows(df, ["a.b", "n"], ["id"])
+    assert found.schema.names == df.schema.names
+    assert {tuple(r) for r in found.collect()} == {(1, "x", None), (2, "x", 0.0), (4, None, None), (None, "y", 1.0)}
+    assert found.count() == 4 and repair.drop_duplicate_rows(df.limit(0), ["a.b"], ["id"]).count() == 0
