@@ -183,7 +183,8 @@ def frequent_fingerprints(texts: DataFrame, words: int, min_count: int) -> np.nd
             .groupBy("part").applyInPandas(mark, "part int, bits binary"))
     table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
     width = len(table) >> part_bits
-    for row in rows.toLocalIterator():
+    # The rows hold the table and nothing else; collecting them marks all parts side by side.
+    for row in rows.collect():
         table[row.part * width:(row.part + 1) * width] = np.frombuffer(row.bits, np.uint8)
     return table
 

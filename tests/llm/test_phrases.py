@@ -88,3 +88,19 @@ def test_colliding_fingerprints_are_told_apart(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_frequent_fingerprints_take_few_jobs(spark, monkeypatch):
+    # Parts are marked side by side, not in a job for each.
+    monkeypatch.setattr(phrases, "FINGERPRINTS_PER_PART", 50)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    df = spark.createDataFrame(made_up_rows(), "lang string, text string").na.fill("")
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    spark.sparkContext.setJobGroup("fingerprints", "count and mark fingerprints")
+    try:
+        phrases.frequent_fingerprints(df, 3, 3)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set(coalesce, before)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("fingerprints")) <= 5
