@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tablevet.functions.exprs import col, is_float_type
 from tablevet.streaming import state
 
+# Bytes of input in one micro-batch.  Each batch has a fixed cost and rewrites the tables it merges into, so
+# their number follows the size of the input and not how many files it came in.
+BATCH_BYTES = 1 << 30
 # Columns of a census form that are not answers.
 FORM_COLUMNS = ("record_id", "site_id", "collected_at", "loaded_at")
 HOT_SITE = 7301
@@ -21,9 +24,9 @@ HOT_SITE = 7301
 
 def _source(spark: SparkSession, path: str) -> DataFrame:
     """A file stream over the Parquet table at `path` (a folder, or one file of a folder),
-    one file per micro-batch, in file order."""
+    in file order, with about BATCH_BYTES of files per micro-batch."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     if p.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(p):

@@ -131,3 +131,16 @@ def test_cell_edit_stream_goes_on_where_it_stopped(spark, log):
     after = {tuple(r)[:3]: tuple(r)[3:] for r in streams.cell_edit_stream(spark, src, out).collect()}
     changed = {k: v for k, v in after.items() if before.get(k) != v}
     assert list(changed.values()) == [("late", 900, before[next(iter(changed))][2] + 1)]
+
+
+def test_daily_quality_reads_small_files_in_one_micro_batch(spark):
+    import datetime as dt
+    src, out = tempfile.mkdtemp(prefix="daily-src-"), tempfile.mkdtemp(prefix="daily-out-")
+    day = dt.datetime(2025, 1, 1)
+    for i in range(4):
+        spark.createDataFrame([(i, 7301, day, day, None), (0, 1, day, day, "low")],
+                              "record_id long, site_id long, collected_at timestamp_ntz, loaded_at timestamp_ntz, income string") \
+            .coalesce(1).write.mode("append").parquet(src)
+    assert [tuple(r) for r in streams.daily_quality_stream(spark, src, out).collect()] == [(day, 8, 4, 4, 4, 4)]
+    for query in ("days", "records"):
+        assert len([n for n in os.listdir(f"{out}/checkpoint_{query}/commits") if n.isdigit()]) <= 2
