@@ -133,6 +133,15 @@ def test_cell_edit_stream_goes_on_where_it_stopped(spark, log):
     assert list(changed.values()) == [("late", 900, before[next(iter(changed))][2] + 1)]
 
 
+def test_small_files_share_a_micro_batch(spark, log):
+    src, out = tempfile.mkdtemp(prefix="edits-src-"), tempfile.mkdtemp(prefix="edits-out-")
+    for _ in range(4):
+        log.coalesce(1).write.mode("append").parquet(src)
+    cells = {(r[1], r[2]): (r[3], r[4], r[5]) for r in streams.cell_edit_stream(spark, src, out).collect()}
+    assert cells[(1, "s")] == ("AA", 2, 2)
+    assert len([n for n in os.listdir(f"{out}/checkpoint/commits") if n.isdigit()]) == 1
+
+
 def test_daily_quality_reads_small_files_in_one_micro_batch(spark):
     import datetime as dt
     src, out = tempfile.mkdtemp(prefix="daily-src-"), tempfile.mkdtemp(prefix="daily-out-")
