@@ -153,3 +153,13 @@ def test_daily_quality_reads_small_files_in_one_micro_batch(spark):
     assert [tuple(r) for r in streams.daily_quality_stream(spark, src, out).collect()] == [(day, 8, 4, 4, 4, 4)]
     for query in ("days", "records"):
         assert len([n for n in os.listdir(f"{out}/checkpoint_{query}/commits") if n.isdigit()]) <= 2
+
+
+def test_dedup_reads_small_files_in_one_micro_batch(spark):
+    import datetime as dt
+    src, out = tempfile.mkdtemp(prefix="dedup-src-"), tempfile.mkdtemp(prefix="dedup-out-")
+    for i in range(4):
+        spark.createDataFrame([(i // 2, dt.datetime(2025, 1, 1))], "record_id long, loaded_at timestamp_ntz") \
+            .coalesce(1).write.mode("append").parquet(src)
+    assert sorted(r["record_id"] for r in spark.read.parquet(streams.dedup_stream(spark, src, out)).collect()) == [0, 1]
+    assert len([n for n in os.listdir(f"{out}/checkpoint/commits") if n.isdigit()]) <= 2
