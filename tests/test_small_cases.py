@@ -142,3 +142,18 @@ def test_first_of_equal_rows_stays(spark):
     assert found.schema.names == df.schema.names
     assert {tuple(r) for r in found.collect()} == {(1, "x", None), (2, "x", 0.0), (4, None, None), (None, "y", 1.0)}
     assert found.count() == 4 and repair.drop_duplicate_rows(df.limit(0), ["a.b"], ["id"]).count() == 0
+
+
+def test_common_values_stay_where_they_are_when_spellings_are_fixed(spark):
+    df = spark.createDataFrame([(i, "Private" if i else "private!") for i in range(50)], "id long, work string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        fixed = repair.fix_string_mismatch(df, ["work"])
+        assert {r["work"] for r in fixed.collect()} == {"private"}
+        plan = fixed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    # Rows grouped by their value would put all of them into one task.
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(work" not in plan
