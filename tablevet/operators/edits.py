@@ -76,24 +76,29 @@ def apply_edits(df: DataFrame, id_col: str, valid: DataFrame) -> DataFrame:
     then delete_row ids go, then drop_column columns go.
 
     Edits are reduced to one map of new values per edited row (bounded by the column
-    count) and joined once on the row id; no scan per edit.
+    count) and a mark for deleted rows, and joined once on the row id; no scan per edit.
     """
-    cells = (valid.where(F.col("action") == "set_cell")
-                  .groupBy("row_id", "column_name")
-                  .agg(F.max(F.struct("edit_seq", "new_value")).alias("_last"))
-                  .groupBy("row_id")
-                  .agg(F.map_from_entries(F.collect_list(F.struct("column_name", F.col("_last.new_value"))))
-                       .alias("_edits")))
-    joined = df.join(cells, col(id_col).cast("bigint") == F.col("row_id"), "left")
+    is_cell, is_delete = F.col("action") == "set_cell", F.col("action") == "delete_row"
+    columns = valid.where(is_cell & (F.col("column_name") == id_col) | (F.col("action") == "drop_column"))
+    columns = columns.select("action", "column_name").distinct().collect()
+    last = (valid.where(is_cell | is_delete)
+                 .groupBy("row_id", F.when(is_cell, F.col("column_name")).alias("column_name"))
+                 .agg(F.max(F.struct("edit_seq", "new_value")).alias("_last")))
+    value = F.when(F.col("column_name").isNotNull(), F.struct("column_name", F.col("_last.new_value")))
+    changes = last.groupBy("row_id").agg(F.map_from_entries(F.collect_list(value)).alias("_edits"),
+                                         F.max(F.col("column_name").isNull()).alias("_deleted"))
+    joined = df.join(changes, col(id_col).cast("bigint") == F.col("row_id"), "left")
+    new_ids = any(r["action"] == "set_cell" for r in columns)
+    if not new_ids:
+        joined = joined.where(~F.coalesce("_deleted", F.lit(False)))
     exprs = []
     for f in df.schema.fields:
         c = f.name
         has = F.coalesce(F.map_contains_key("_edits", F.lit(c)), F.lit(False))
         exprs.append(F.when(has, _typed(F.element_at("_edits", F.lit(c)), f.dataType)).otherwise(col(c)).alias(c))
     out = joined.select(*exprs)
-    deletes = valid.where(F.col("action") == "delete_row").select("row_id").distinct()
-    out = out.join(deletes, col(id_col).cast("bigint") == F.col("row_id"), "left_anti")
-    drops = [r["column_name"] for r in
-             valid.where(F.col("action") == "drop_column").select("column_name").distinct().collect()
-             if r["column_name"] in df.columns]
-    return out.drop(*drops)
+    if new_ids:
+        # Deletions name the ids that rows have after the edits.
+        deletes = valid.where(is_delete).select("row_id").distinct()
+        out = out.join(deletes, col(id_col).cast("bigint") == F.col("row_id"), "left_anti")
+    return out.drop(*[r["column_name"] for r in columns if r["action"] == "drop_column" and r["column_name"] in df.columns])

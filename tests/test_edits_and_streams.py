@@ -163,3 +163,16 @@ def test_dedup_reads_small_files_in_one_micro_batch(spark):
             .coalesce(1).write.mode("append").parquet(src)
     assert sorted(r["record_id"] for r in spark.read.parquet(streams.dedup_stream(spark, src, out)).collect()) == [0, 1]
     assert len([n for n in os.listdir(f"{out}/checkpoint/commits") if n.isdigit()]) <= 2
+
+
+def test_edits_and_deletions_join_the_table_once(spark):
+    from tablevet.operators.edits import apply_edits
+    table = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, s string")
+    schema = "edit_seq long, action string, row_id long, column_name string, new_value string"
+    rows = [(1, "set_cell", 1, "s", "x"), (2, "set_cell", 1, "s", None), (3, "set_cell", 2, "s", "y"), (4, "delete_row", 2, None, None)]
+    edited = apply_edits(table, "id", spark.createDataFrame(rows, schema))
+    assert sorted(map(tuple, edited.collect())) == [(1, None), (3, "c")]
+    assert edited._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    # Where an edit changes an id, a deletion names the new one.
+    rows += [(5, "set_cell", 3, "id", "9"), (6, "delete_row", 9, None, None)]
+    assert list(map(tuple, apply_edits(table, "id", spark.createDataFrame(rows, schema)).collect())) == [(1, None)]
