@@ -104,3 +104,12 @@ def test_days_do_not_depend_on_the_session_zone(spark, small_dir, tmp_path):
         assert found == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_training_rows_lie_in_parts_of_even_size(spark):
+    large = models.even_parts(spark.range(50_000).coalesce(1), "id")
+    sizes = [r["n"] for r in large.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert len(sizes) == 3 and sum(sizes) == 50_000 and max(sizes) < 20_000
+    small = models.even_parts(spark.range(100).repartition(50), "id")
+    assert small.rdd.getNumPartitions() == 1
+    assert [r["id"] for r in small.collect()] == list(range(100))
