@@ -113,3 +113,13 @@ def test_training_rows_lie_in_parts_of_even_size(spark):
     small = models.even_parts(spark.range(100).repartition(50), "id")
     assert small.rdd.getNumPartitions() == 1
     assert [r["id"] for r in small.collect()] == list(range(100))
+
+
+def test_fits_do_not_carry_the_plan_and_levels_of_their_data(spark):
+    df = spark.range(500).select(F.concat(F.lit("level"), "id").alias("c"))
+    vectors = models.feature_vectors(df, [], ["c"], one_hot=True)
+    assert "level499" in str(vectors.schema["features"].metadata)
+    stored = models.stored_vectors(vectors)
+    assert stored.schema["features"].metadata == {}
+    assert "UDF" not in stored._jdf.queryExecution().toString()
+    assert stored.collect() == vectors.collect()
