@@ -123,3 +123,10 @@ def test_fits_do_not_carry_the_plan_and_levels_of_their_data(spark):
     assert stored.schema["features"].metadata == {}
     assert "UDF" not in stored._jdf.queryExecution().toString()
     assert stored.collect() == vectors.collect()
+
+
+def test_large_tables_are_dealt_before_their_columns_are_coded(spark):
+    large = models.large_in_even_parts(spark.range(50_000).coalesce(1), "id")
+    assert large.rdd.getNumPartitions() == 3 and large.count() == 50_000
+    small = spark.range(100).orderBy(F.desc("id")).coalesce(1)
+    assert models.large_in_even_parts(small, "id") is small
