@@ -10,6 +10,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablevet.operators import association, labels, outliers
@@ -240,3 +241,27 @@ def test_arff_lines(spark):
     got = sorted((r["line_no"], r["position"], r["text"], r["number"]) for r in cells.collect())
     assert got == [(7, 1, "1.5", 1.5), (7, 2, "big one", None), (8, 1, None, None), (8, 2, "small", None)]
     assert [r["line_no"] for r in rejected.collect()] == [9]
+
+
+def test_distances_to_a_sample_equal_plain_ones():
+    """Numbers and categories with gaps, and categories that the sample lacks."""
+    rng = np.random.default_rng(3)
+    x = np.where(rng.random((60, 3)) < 0.2, np.nan, rng.random((60, 3)))
+    c = rng.integers(1, 400, (60, 2)) * 10**15
+    there = rng.random((60, 2)) > 0.2
+    x[:3], there[:3] = np.nan, False
+    c[:, 1] = c[:, 1] % (3 * 10**15)
+    ids = np.arange(60)
+    batch = pa.RecordBatch.from_pydict({
+        "_id": ids, "_x": pa.array([[None if np.isnan(v) else v for v in r] for r in x], pa.list_(pa.float64())),
+        "_c": pa.array([[int(v) if t else None for v, t in zip(*r)] for r in zip(c, there)], pa.list_(pa.int64()))})
+    sample = (ids[:40], x[:40], c[:40], there[:40])
+    found = np.concatenate([d for _, d in outliers._blocks([batch], sample, np.ones(3), 3, 2)])
+
+    def plain(i, j):
+        parts = [abs(a - b) for a, b in zip(x[i], x[j]) if not np.isnan(a) and not np.isnan(b)]
+        parts += [float(c[i, f] != c[j, f]) for f in range(2) if there[i, f] and there[j, f]]
+        return sum(parts) / len(parts) if parts else 1.0
+
+    assert np.allclose(found, [[plain(i, j) for j in range(40)] for i in range(60)])
+    assert outliers._codes([np.array([5, 9])], np.array([[9], [7], [0]]), np.array([[True], [True], [False]]), 1).tolist() == [[1], [2], [3]]
